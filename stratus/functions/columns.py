@@ -38,12 +38,13 @@ def exact_sum(x: Column | str) -> Column:
 
 
 def exact_mean(x: Column | str) -> Column:
-    """Mean of the non-NULL values: the exact sum as a double, divided by their count.
+    """Mean of the non-NULL values, divided in decimal arithmetic and then made a double.
 
-    Both steps are correctly rounded, so the result does not depend on row order or on
-    how the rows were split across tasks.
+    The decimal sum is exact and the quotient keeps 16 decimals, so the double is the one
+    nearest the true mean whatever the row order or the split of rows across tasks.
+    NULL when every input is NULL.
     """
-    return exact_sum(x).cast("double") / F.count(_col(x))
+    return (exact_sum(x) / F.count(_col(x)).cast("decimal(20,0)")).cast("double")
 
 
 def temp_range(hi: Column | str = "temperature_max_c", lo: Column | str = "temperature_min_c") -> Column:
@@ -94,15 +95,20 @@ def days_in_month(month: Column | str) -> Column:
     return F.dayofmonth(F.last_day(_col(month))).cast("long")
 
 
-def strict_date(text: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd``; under ANSI mode any other text fails the query."""
-    return F.to_date(_col(text), "yyyy-MM-dd")
+def try_strict_date(text: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd`` exactly, or NULL for anything else (``2024-02-30``, ``2024-01``)."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def try_strict_date(text: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd`` exactly, or NULL for anything else."""
+def strict_date(text: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd``; any other non-NULL text fails the query, whatever the ANSI setting."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    parsed = try_strict_date(t)
+    return F.when(
+        t.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), t)),
+    ).otherwise(parsed)
 
 
 def slug(name: Column | str) -> Column:

@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` steps: cleaning, flattening, aggregates, checks and audits."""
