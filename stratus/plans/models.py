@@ -73,8 +73,11 @@ def mart_from_silver(silver: DataFrame) -> DataFrame:
 
 STAGING_KEYS = KEYS
 
-# DuckDB text of the three models over a view ``weather_silver``.
-STAGE_OBSERVATIONS_SQL = """
+# DuckDB text of the three models over a silver relation (by default the view ``weather_silver``).
+
+
+def stage_observations_sql(silver: str = "weather_silver") -> str:
+    return f"""
 SELECT city_name, weather_date, temperature_max_c, temperature_min_c, precipitation_mm,
        windspeed_max_kmh, ingested_date
 FROM (
@@ -87,53 +90,90 @@ FROM (
     SELECT city_name, CAST(strptime(weather_date, '%Y-%m-%d') AS DATE) AS weather_date,
            temperature_max_c, temperature_min_c, precipitation_mm, windspeed_max_kmh,
            CAST(strptime(ingested_at, '%Y-%m-%d') AS DATE) AS ingested_date
-    FROM weather_silver
+    FROM {silver}
     WHERE city_name IS NOT NULL AND weather_date IS NOT NULL
   ) typed
 ) ranked
 WHERE rn = 1
 """
 
-ENRICH_OBSERVATIONS_SQL = f"""
+
+def round2_sql(expr: str) -> str:
+    """DuckDB text of round2: the double times 100, rounded half away from zero, over 100."""
+    return f"(round(CAST({expr} AS DOUBLE) * 100) / 100 + 0.0)"
+
+
+def _micro_sum_sql(col: str) -> str:
+    # Exact sum of the values at six decimals, as an integer number of millionths.
+    return f"sum(CAST(round(CAST({col} AS DOUBLE) * 1000000) AS HUGEINT))"
+
+
+def _decimal_text_to_double_sql(scaled: str, sign: str, scale: int) -> str:
+    # ``scaled`` is a non-negative integer holding the value times 10**scale; writing it out as
+    # decimal text and casting that gives the double nearest the exact value (no double rounding).
+    text = f"CAST({scaled} AS VARCHAR)"
+    digits = f"lpad({text}, CAST(greatest(length({text}), {scale + 1}) AS INTEGER), '0')"
+    return (
+        f"CAST((CASE WHEN {sign} < 0 THEN '-' ELSE '' END) || left({digits}, length({digits}) - {scale})"
+        f" || '.' || right({digits}, {scale}) AS DOUBLE)"
+    )
+
+
+def exact_sum_sql(col: str) -> str:
+    """Sum of the non-NULL values at six decimals, then the nearest double; NULL when all are NULL."""
+    total = _micro_sum_sql(col)
+    return _decimal_text_to_double_sql(f"abs({total})", total, 6)
+
+
+def exact_mean_sql(col: str) -> str:
+    """Mean of the non-NULL values at six decimals, divided exactly to 24 decimals, then the nearest double."""
+    total = _micro_sum_sql(col)
+    quotient = f"(abs({total}) * CAST(1000000000000000000 AS HUGEINT) // count({col}))"
+    return _decimal_text_to_double_sql(quotient, total, 24)
+
+
+def enrich_observations_sql(silver: str = "weather_silver") -> str:
+    return f"""
 SELECT *,
-  round((temperature_max_c - temperature_min_c) * 100) / 100 + 0.0 AS temp_range_c,
-  round((temperature_max_c + temperature_min_c) / 2 * 100) / 100 + 0.0 AS temp_avg_c,
+  {round2_sql('temperature_max_c - temperature_min_c')} AS temp_range_c,
+  {round2_sql('(temperature_max_c + temperature_min_c) / 2')} AS temp_avg_c,
   precipitation_mm > 0 AS is_rainy,
   windspeed_max_kmh > 50 AS is_windy,
   CASE WHEN temperature_max_c >= 30 THEN 'hot' WHEN temperature_max_c >= 20 THEN 'warm'
        WHEN temperature_max_c >= 10 THEN 'mild' ELSE 'cold' END AS temperature_category,
   CAST(date_trunc('month', weather_date) AS DATE) AS weather_month,
   CAST(isodow(weather_date) AS BIGINT) AS day_of_week
-FROM ({STAGE_OBSERVATIONS_SQL}) staging
+FROM ({stage_observations_sql(silver)}) staging
 """
 
 
-def _r2(expr: str) -> str:
-    return f"round(({expr}) * 100) / 100 + 0.0"
-
+def monthly_city_summary_sql(silver: str = "weather_silver") -> str:
+    def mean(c: str) -> str:
+        return round2_sql(exact_mean_sql(c))
 
-def _mean(col: str) -> str:
-    return _r2(f"CAST(sum(CAST({col} AS DECIMAL(18,6))) AS DOUBLE) / count({col})")
-
-
-MONTHLY_CITY_SUMMARY_SQL = f"""
+    return f"""
 SELECT city_name, weather_month,
-  {_mean('temperature_max_c')} AS avg_temp_max_c,
-  {_mean('temperature_min_c')} AS avg_temp_min_c,
-  {_mean('temp_avg_c')} AS avg_temp_c,
-  {_r2('max(temperature_max_c)')} AS record_high_c,
-  {_r2('min(temperature_min_c)')} AS record_low_c,
-  {_mean('temp_range_c')} AS avg_temp_range_c,
-  {_r2('CAST(sum(CAST(precipitation_mm AS DECIMAL(18,6))) AS DOUBLE)')} AS total_precipitation_mm,
+  {mean('temperature_max_c')} AS avg_temp_max_c,
+  {mean('temperature_min_c')} AS avg_temp_min_c,
+  {mean('temp_avg_c')} AS avg_temp_c,
+  {round2_sql('max(temperature_max_c)')} AS record_high_c,
+  {round2_sql('min(temperature_min_c)')} AS record_low_c,
+  {mean('temp_range_c')} AS avg_temp_range_c,
+  {round2_sql(exact_sum_sql('precipitation_mm'))} AS total_precipitation_mm,
   count(*) FILTER (WHERE is_rainy) AS rainy_days,
-  {_mean('windspeed_max_kmh')} AS avg_windspeed_kmh,
-  {_r2('max(windspeed_max_kmh)')} AS max_windspeed_kmh,
+  {mean('windspeed_max_kmh')} AS avg_windspeed_kmh,
+  {round2_sql('max(windspeed_max_kmh)')} AS max_windspeed_kmh,
   count(*) FILTER (WHERE is_windy) AS windy_days,
   count(*) FILTER (WHERE temperature_category = 'hot') AS hot_days,
   count(*) FILTER (WHERE temperature_category = 'warm') AS warm_days,
   count(*) FILTER (WHERE temperature_category = 'mild') AS mild_days,
   count(*) FILTER (WHERE temperature_category = 'cold') AS cold_days,
   count(*) AS total_days
-FROM ({ENRICH_OBSERVATIONS_SQL}) enriched
+FROM ({enrich_observations_sql(silver)}) enriched
 GROUP BY city_name, weather_month
 """
+
+
+STAGE_OBSERVATIONS_SQL = stage_observations_sql()
+ENRICH_OBSERVATIONS_SQL = enrich_observations_sql()
+MONTHLY_CITY_SUMMARY_SQL = monthly_city_summary_sql()

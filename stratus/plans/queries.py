@@ -33,7 +33,20 @@ from stratus.functions.payloads import city_tag, daily_array, parse
 from stratus.operators.cleaning import cast_dates, drop_null_keys, keep_latest
 from stratus.operators.flatten import flatten_series
 from stratus.plans import jobs
-from stratus.plans.models import enrich_observations, monthly_city_summary, stage_observations
+from stratus.plans.models import (
+    MONTHLY_CITY_SUMMARY_SQL,
+    STAGE_OBSERVATIONS_SQL,
+    ENRICH_OBSERVATIONS_SQL,
+    enrich_observations,
+    enrich_observations_sql,
+    exact_mean_sql,
+    exact_sum_sql,
+    monthly_city_summary,
+    monthly_city_summary_sql,
+    round2_sql,
+    stage_observations,
+    stage_observations_sql,
+)
 from stratus.schemas import MART_COLUMNS, MART_KEYS, SILVER_COLUMNS
 from stratus.sources import lake as L
 from stratus.sources import tables as T
@@ -516,3 +529,257 @@ def live_fetch_run(spark, tables_dir, transport=None):
 
     return http.fetch_all(bronze.request_urls(T.locations(spark, tables_dir)), transport=transport)
 
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB text of the queries above, over views named like the recorded tables. They state what
+# each query returns, independently of the Spark plan, and the tests compare the two.
+
+_STG = f"({stage_observations_sql()})"
+_ENR = f"({enrich_observations_sql()})"
+_MART = f"({monthly_city_summary_sql()})"
+_LATEST_RUN = "(SELECT max(ingested_at) FROM weather_silver)"
+
+
+def _mart_sql(*cols: str) -> str:
+    return f"SELECT city_name, weather_month, {', '.join(cols)} FROM {_MART} m"
+
+
+def _staging_sql(*exprs: str) -> str:
+    return f"SELECT city_name, weather_date, {', '.join(exprs)} FROM {_ENR} e"
+
+
+MONTHLY_DAY_COUNTS_SQL = _mart_sql("total_days")
+MONTHLY_MEANS_SQL = _mart_sql("avg_temp_max_c", "avg_temp_min_c", "avg_temp_c", "avg_temp_range_c", "avg_windspeed_kmh")
+MONTHLY_EXTREMES_SQL = _mart_sql("record_high_c", "record_low_c", "max_windspeed_kmh")
+MONTHLY_PRECIPITATION_TOTALS_SQL = _mart_sql("total_precipitation_mm")
+MONTHLY_FLAG_COUNTS_SQL = _mart_sql("rainy_days", "windy_days")
+MONTHLY_BAND_COUNTS_SQL = _mart_sql("hot_days", "warm_days", "mild_days", "cold_days")
+MONTHLY_COMPLETENESS_SQL = f"""
+SELECT city_name, weather_month, total_days, dim AS days_in_month, dim - total_days AS missing_days,
+       CAST(total_days AS DOUBLE) / dim AS completeness
+FROM (SELECT *, CAST(day(last_day(weather_month)) AS BIGINT) AS dim FROM {_MART} m) t
+"""
+ORDERED_MONTHLY_SUMMARY_SQL = f"SELECT * FROM {_MART} m ORDER BY city_name, weather_month"
+SUMMARY_REPORT_SQL = (
+    "SELECT city_name, weather_month, avg_temp_c, record_high_c, record_low_c, total_precipitation_mm, "
+    f"rainy_days, total_days FROM {_MART} m ORDER BY city_name, weather_month"
+)
+STAGING_REPORT_SQL = f"SELECT * FROM {_STG} s ORDER BY weather_date, city_name"
+ENRICHED_REPORT_SQL = (
+    "SELECT city_name, weather_date, temp_avg_c, temp_range_c, temperature_category, is_rainy, is_windy "
+    f"FROM {_ENR} e ORDER BY weather_date, city_name"
+)
+STAGING_GRAIN_AUDIT_SQL = f"""
+SELECT (SELECT count(*) FROM {_STG} a) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT city_name, weather_date FROM {_STG} b) d) AS unique_keys
+"""
+DAILY_TEMP_RANGE_SQL = _staging_sql("temp_range_c")
+DAILY_TEMP_MIDPOINT_SQL = _staging_sql("temp_avg_c")
+RAINY_DAY_FLAGS_SQL = _staging_sql("is_rainy")
+WINDY_DAY_FLAGS_SQL = _staging_sql("is_windy")
+TEMPERATURE_BANDS_SQL = _staging_sql("temperature_category")
+MONTH_START_DATES_SQL = _staging_sql("weather_month")
+ISO_WEEKDAYS_SQL = _staging_sql("day_of_week")
+SWAPPED_EXTREMES_REPORT_SQL = (
+    "SELECT city_name, weather_date, temperature_max_c, temperature_min_c, ingested_date "
+    f"FROM {_STG} s WHERE temperature_min_c > temperature_max_c"
+)
+ROUND_HALF_AWAY_SQL = f"""
+SELECT temperature_max_c AS value, {round2_sql('temperature_max_c')} AS rounded
+FROM weather_silver WHERE temperature_max_c IS NOT NULL
+"""
+DROP_NULL_KEYS_SQL = "SELECT * FROM weather_silver WHERE city_name IS NOT NULL AND weather_date IS NOT NULL"
+CAST_OBSERVATION_DATES_SQL = """
+SELECT city_name, CAST(strptime(weather_date, '%Y-%m-%d') AS DATE) AS weather_date, temperature_max_c,
+       temperature_min_c, precipitation_mm, windspeed_max_kmh,
+       CAST(strptime(ingested_at, '%Y-%m-%d') AS DATE) AS ingested_date
+FROM weather_silver
+"""
+KEEP_LATEST_VERSION_SQL = """
+SELECT city_name, weather_date, temperature_max_c, temperature_min_c, precipitation_mm, windspeed_max_kmh, ingested_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY city_name, weather_date
+      ORDER BY ingested_at DESC NULLS LAST, temperature_max_c DESC NULLS LAST, temperature_min_c DESC NULLS LAST,
+               precipitation_mm DESC NULLS LAST, windspeed_max_kmh DESC NULLS LAST) AS rn
+  FROM weather_silver WHERE city_name IS NOT NULL AND weather_date IS NOT NULL
+) r WHERE rn = 1
+"""
+WEEKDAY_TEMPERATURE_PROFILE_SQL = f"""
+SELECT city_name, day_of_week, count(*) AS days, {round2_sql(exact_mean_sql('temperature_max_c'))} AS avg_temp_max_c
+FROM {_ENR} e GROUP BY city_name, day_of_week
+"""
+CITY_YEARLY_SUMMARY_SQL = f"""
+SELECT city_name, CAST(year(weather_date) AS INTEGER) AS weather_year,
+  {round2_sql(exact_mean_sql('temp_avg_c'))} AS avg_temp_c,
+  {round2_sql('max(temperature_max_c)')} AS record_high_c,
+  {round2_sql('min(temperature_min_c)')} AS record_low_c,
+  {round2_sql(exact_sum_sql('precipitation_mm'))} AS total_precipitation_mm,
+  count(*) FILTER (WHERE is_rainy) AS rainy_days,
+  count(*) FILTER (WHERE temperature_category = 'hot') AS hot_days,
+  count(*) FILTER (WHERE temperature_category = 'cold') AS cold_days,
+  count(*) AS total_days
+FROM {_ENR} e GROUP BY city_name, year(weather_date)
+"""
+NOT_NULL_CHECKS_SQL = checks.NOT_NULL_CHECKS_SQL_TEMPLATE.format(staging=_STG.strip("()"), mart=_MART.strip("()"))
+ACCEPTED_CITY_CHECK_SQL = f"""
+SELECT city_name AS value, count(*) AS n_records FROM {_STG} s
+WHERE city_name IS NOT NULL
+  AND city_name NOT IN (SELECT name FROM weather_locations WHERE name IS NOT NULL)
+GROUP BY city_name
+"""
+MODEL_CHECK_REPORT_SQL = f"""
+SELECT model, 'not_null' AS test, column_name, failures, failures = 0 AS passed FROM ({NOT_NULL_CHECKS_SQL}) n
+UNION ALL
+SELECT 'staging', 'accepted_values', 'city_name', count(*), count(*) = 0 FROM ({ACCEPTED_CITY_CHECK_SQL}) a
+"""
+SILVER_ROWS_PER_RUN_SQL = """
+SELECT ingested_at, count(*) AS rows, count(DISTINCT city_name) AS cities, count(DISTINCT weather_date) AS days,
+       count(*) FILTER (WHERE city_name IS NULL OR weather_date IS NULL) AS null_key_rows
+FROM weather_silver GROUP BY ingested_at
+"""
+SILVER_DUPLICATE_REPORT_SQL = """
+SELECT city_name, weather_date, temperature_max_c, temperature_min_c, precipitation_mm, windspeed_max_kmh,
+       ingested_at, count(*) AS copies
+FROM weather_silver GROUP BY ALL HAVING count(*) > 1
+"""
+LATE_ROWS_REPORT_SQL = f"""
+WITH late AS (
+  SELECT *, CAST(weather_date AS DATE) AS d, CAST(ingested_at AS DATE) AS i FROM weather_silver
+  WHERE city_name IS NOT NULL AND weather_date IS NOT NULL
+    AND CAST(ingested_at AS DATE) - CAST(weather_date AS DATE) > 1
+), kept AS ({_STG.strip("()")})
+SELECT l.ingested_at, count(*) AS late_rows, min(l.d) AS oldest_day,
+       count(*) FILTER (WHERE k.city_name IS NOT NULL AND k.ingested_date = l.i
+         AND k.temperature_max_c IS NOT DISTINCT FROM l.temperature_max_c
+         AND k.temperature_min_c IS NOT DISTINCT FROM l.temperature_min_c
+         AND k.precipitation_mm IS NOT DISTINCT FROM l.precipitation_mm
+         AND k.windspeed_max_kmh IS NOT DISTINCT FROM l.windspeed_max_kmh) AS winning_rows
+FROM late l LEFT JOIN kept k ON k.city_name = l.city_name AND k.weather_date = l.d
+GROUP BY l.ingested_at
+"""
+STAGING_GAP_REPORT_SQL = f"""
+SELECT city_name, prev + 1 AS gap_start, weather_date - 1 AS gap_end, CAST(weather_date - prev - 1 AS BIGINT) AS missing_days
+FROM (SELECT city_name, weather_date, lag(weather_date) OVER (PARTITION BY city_name ORDER BY weather_date) AS prev
+      FROM {_STG} s) t
+WHERE weather_date - prev > 1
+"""
+CITY_NAME_VARIANT_REPORT_SQL = """
+WITH names AS (
+  SELECT city_name, lower(trim(city_name, ' ')) AS normal_name, count(*) AS silver_rows
+  FROM weather_silver WHERE city_name IS NOT NULL GROUP BY city_name
+)
+SELECT city_name, normal_name, silver_rows, count(*) OVER (PARTITION BY normal_name) AS variants FROM names
+QUALIFY count(*) OVER (PARTITION BY normal_name) > 1
+"""
+FORECAST_REVISION_STATS_SQL = f"""
+WITH typed AS (
+  SELECT city_name, CAST(weather_date AS DATE) AS weather_date, CAST(ingested_at AS DATE) AS ingested_date,
+         temperature_max_c, temperature_min_c, precipitation_mm, windspeed_max_kmh
+  FROM weather_silver WHERE city_name IS NOT NULL AND weather_date IS NOT NULL
+), first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_name, weather_date
+      ORDER BY ingested_date ASC NULLS FIRST, temperature_max_c ASC NULLS FIRST, temperature_min_c ASC NULLS FIRST,
+               precipitation_mm ASC NULLS FIRST, windspeed_max_kmh ASC NULLS FIRST) AS rn FROM typed) r WHERE rn = 1
+), versions AS (
+  SELECT city_name, weather_date, count(DISTINCT ingested_date) AS n FROM typed GROUP BY ALL
+), days AS (
+  SELECT f.city_name, CAST(date_trunc('month', f.weather_date) AS DATE) AS weather_month,
+         abs(s.temperature_max_c - f.temperature_max_c) AS change
+  FROM first f JOIN versions v USING (city_name, weather_date) JOIN {_STG} s USING (city_name, weather_date)
+  WHERE v.n >= 2 AND f.temperature_max_c IS NOT NULL AND s.temperature_max_c IS NOT NULL
+)
+SELECT city_name, weather_month, count(*) AS revised_days,
+       {round2_sql(exact_mean_sql('change'))} AS mean_abs_change, {round2_sql('max(change)')} AS max_abs_change
+FROM days GROUP BY city_name, weather_month
+"""
+STAGING_AS_OF_SQL = stage_observations_sql(
+    f"(SELECT * FROM weather_silver WHERE ingested_at <= strftime(CAST({_LATEST_RUN} AS DATE) - 1, '%Y-%m-%d'))"
+)
+MERGE_SILVER_RUN_INTO_STAGING_SQL = STAGE_OBSERVATIONS_SQL
+INCREMENTAL_MONTHLY_SUMMARY_SQL = MONTHLY_CITY_SUMMARY_SQL
+PUBLISH_MART_TABLE_SQL = MONTHLY_CITY_SUMMARY_SQL
+PUBLISH_MODEL_VIEWS_SQL = ENRICH_OBSERVATIONS_SQL
+REFRESH_MODELS_SQL = MODEL_CHECK_REPORT_SQL
+
+
+def _mart_revision_diff_sql() -> str:
+    cutoff = f"strftime(CAST({_LATEST_RUN} AS DATE) - 30, '%Y-%m-%d')"
+    old = monthly_city_summary_sql(f"(SELECT * FROM weather_silver WHERE ingested_at <= {cutoff})")
+    new = MONTHLY_CITY_SUMMARY_SQL
+    metrics = MART_COLUMNS[2:]
+
+    def long(src: str, value: str) -> str:
+        casts = ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in metrics)
+        return f"(UNPIVOT (SELECT city_name, weather_month, {casts} FROM ({src}) x) ON {', '.join(metrics)} INTO NAME metric VALUE {value})"
+
+    # UNPIVOT drops NULL values, which is what a missing side means here too.
+    return f"""
+SELECT coalesce(o.city_name, n.city_name) AS city_name, coalesce(o.weather_month, n.weather_month) AS weather_month,
+       coalesce(o.metric, n.metric) AS metric, o.old_value, n.new_value
+FROM {long(old, 'old_value')} o FULL OUTER JOIN {long(new, 'new_value')} n
+  ON o.city_name = n.city_name AND o.weather_month = n.weather_month AND o.metric = n.metric
+WHERE o.old_value IS DISTINCT FROM n.new_value
+"""
+
+
+MART_REVISION_DIFF_SQL = _mart_revision_diff_sql()
+
+CITY_SLUGS_SQL = "SELECT location_id, name, lower(replace(name, ' ', '_')) AS slug FROM weather_locations"
+SLUG_COLLISION_REPORT_SQL = f"""
+SELECT slug, count(DISTINCT location_id) AS locations, count(DISTINCT name) AS distinct_names
+FROM ({CITY_SLUGS_SQL}) s GROUP BY slug HAVING count(DISTINCT location_id) > 1
+"""
+DATED_OBJECT_KEYS_SQL = """
+SELECT r.response_id, k.object_key, coalesce(k.object_key = r.object_key, false) AS matches
+FROM weather_responses r LEFT JOIN weather_locations l ON l.location_id = r.location_id,
+LATERAL (SELECT 'weather/' || replace(r.run_date, '-', '/') || '/' || lower(replace(l.name, ' ', '_')) || '.json' AS object_key) k
+"""
+SELECT_FETCHED_PAYLOADS_SQL = """
+SELECT location_id, run_date, count(*) AS attempts,
+       CASE WHEN count(*) FILTER (WHERE http_status = 200) > 0 THEN 'ok' ELSE 'failed' END AS status,
+       arg_max(body, (fetched_at, response_id)) FILTER (WHERE http_status = 200) AS payload
+FROM weather_responses GROUP BY location_id, run_date
+"""
+FETCH_ATTEMPT_SUMMARY_SQL = """
+WITH per AS (
+  SELECT run_date, location_id, count(*) AS n, count(*) FILTER (WHERE http_status = 200) AS ok,
+         count(*) FILTER (WHERE http_status <> 200) AS failed,
+         count(*) FILTER (WHERE CAST(timezone('UTC', fetched_at) AS DATE) > CAST(run_date AS DATE) + 1) AS late
+  FROM weather_responses GROUP BY run_date, location_id
+)
+SELECT run_date, count(*) AS locations, count(*) FILTER (WHERE ok = 0) AS failed_locations,
+       count(*) FILTER (WHERE n > 1) AS retried_locations, CAST(sum(failed) AS BIGINT) AS failed_attempts,
+       CAST(sum(late) AS BIGINT) AS late_responses
+FROM per GROUP BY run_date
+"""
+REGISTRY_FETCH_COVERAGE_SQL = """
+WITH dates AS (SELECT DISTINCT run_date FROM weather_responses),
+scope AS (
+  SELECT d.run_date, l.location_id FROM dates d JOIN weather_locations l
+    ON l.added_on <= CAST(d.run_date AS DATE) AND (l.retired_on IS NULL OR l.retired_on >= CAST(d.run_date AS DATE))
+),
+per AS (SELECT run_date, location_id, max(CASE WHEN http_status = 200 THEN 1 ELSE 0 END) AS ok
+        FROM weather_responses GROUP BY ALL)
+SELECT d.run_date,
+  (SELECT count(*) FROM scope s WHERE s.run_date = d.run_date) AS in_scope,
+  (SELECT count(*) FROM per p JOIN scope s USING (run_date, location_id) WHERE p.run_date = d.run_date) AS responded,
+  (SELECT count(*) FROM per p JOIN scope s USING (run_date, location_id) WHERE p.run_date = d.run_date AND p.ok = 1) AS succeeded,
+  (SELECT count(*) FROM per p WHERE p.run_date = d.run_date
+     AND NOT EXISTS (SELECT 1 FROM scope s WHERE s.run_date = p.run_date AND s.location_id = p.location_id)) AS unexpected
+FROM dates d
+"""
+RESUME_INTERRUPTED_RUNS_SQL = """
+WITH expected AS (SELECT DISTINCT run_date, object_key FROM weather_responses WHERE http_status = 200),
+listed AS (SELECT DISTINCT run_date, unnest(object_keys) AS object_key FROM run_manifests),
+missing AS (
+  SELECT e.run_date, count(*) AS missing_keys FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.run_date = e.run_date AND l.object_key = e.object_key)
+  GROUP BY e.run_date
+)
+SELECT m.run_date, m.missing_keys,
+       (SELECT count(*) FROM listed l WHERE l.run_date = m.run_date) AS listed_keys,
+       EXISTS (SELECT 1 FROM run_manifests r WHERE r.run_date = m.run_date) AS has_manifest
+FROM missing m
+"""

@@ -39,6 +39,25 @@ def _require_rows(df: DataFrame, what: str) -> None:
         raise EmptyBatch(f"refusing to write an empty {what} batch")
 
 
+# Rows per written file; a run date larger than this is spread over several files and tasks.
+TARGET_ROWS_PER_FILE = 4_000_000
+
+
+def _clustered(df: DataFrame, partition: str, spread: list[str], target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+    """Shuffle rows so each partition value is written by few tasks, in files of bounded size.
+
+    Without this every task writes one small file per partition value it happens to hold.
+    The largest partition value decides how many hash buckets each value is split into, so a
+    huge run date (a catch-up) is written by many tasks rather than one.
+    """
+    largest = df.groupBy(partition).count().agg(F.max("count").alias("m")).first()["m"] or 0
+    buckets = max(1, -(-int(largest) // target_rows))
+    if buckets == 1:
+        return df.repartition(F.col(partition))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets))
+    return df.repartition(F.col(partition), bucket)
+
+
 def write_bronze(docs: DataFrame, bronze_root: str) -> None:
     """Land documents (location_id, object_key, city_name, body, run_date) under their run dates.
 
@@ -76,7 +95,9 @@ def write_silver(rows: DataFrame, silver_root: str) -> None:
     """
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER.fields])
     _require_rows(typed, "silver")
-    _dynamic_overwrite(typed, "ingested_at").parquet(silver_root)
+    _dynamic_overwrite(_clustered(typed, "ingested_at", ["city_name", "weather_date"]), "ingested_at").parquet(
+        silver_root
+    )
 
 
 def replace_silver_dates(rows: DataFrame, silver_root: str, run_dates: list[str]) -> None:
@@ -88,21 +109,29 @@ def replace_silver_dates(rows: DataFrame, silver_root: str, run_dates: list[str]
     write_silver(rows.where(F.col("ingested_at").isin(run_dates)), silver_root)
 
 
-def scan_silver(spark: SparkSession, silver_root: str, recursive: bool = False) -> DataFrame:
+def scan_silver(
+    spark: SparkSession, silver_root: str, recursive: bool = False, verify_types: bool | None = None
+) -> DataFrame:
     """Every silver Parquet file under ``silver_root`` as one table with the declared silver schema.
 
     ``recursive=False`` reads run-date partition folders (``ingested_at=YYYY-MM-DD``);
     ``recursive=True`` reads files at any depth (such as ``YYYY/MM/DD/weather_data.parquet``)
-    whose rows carry ingested_at themselves. Before reading, the footers' merged schema is
-    checked: a measure stored as anything but DOUBLE is an error, not a silent cast.
+    whose rows carry ingested_at themselves.
+
+    With ``verify_types`` (the default for recursive scans, whose files may come from other
+    writers) the footers' merged schema is checked first: a measure stored as anything but
+    DOUBLE is an error, not a silent cast. Spark would widen 32-bit integers without a word.
+    Files written by :func:`write_silver` always hold doubles, so their scans skip the check.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    stored = reader.option("mergeSchema", "true").parquet(silver_root).schema
-    for name in MEASURES:
-        if name in stored.names and not isinstance(stored[name].dataType, DoubleType):
-            raise TypeError(f"silver column {name} is stored as {stored[name].dataType.simpleString()}, not double")
+    if recursive if verify_types is None else verify_types:
+        stored = reader.option("mergeSchema", "true").parquet(silver_root).schema
+        for name in MEASURES:
+            if name in stored.names and not isinstance(stored[name].dataType, DoubleType):
+                kind = stored[name].dataType.simpleString()
+                raise TypeError(f"silver column {name} is stored as {kind}, not double")
     return reader.schema(SILVER).parquet(silver_root).select(*SILVER_COLUMNS)
 
 
