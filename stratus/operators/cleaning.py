@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import strict_date
@@ -34,29 +34,25 @@ def cast_dates(df: DataFrame) -> DataFrame:
     )
 
 
-def version_order(version: str, ascending: bool = False) -> list:
-    """Order of versions of one city-day: the ingestion day, then the measures as tie rule.
-
-    Descending puts the latest ingestion first and, among equals, the greatest measures
-    with NULLs last; ascending is the exact reverse (NULLs first).
-    """
-    cols = [version, *MEASURES]
-    if ascending:
-        return [F.asc_nulls_first(c) for c in cols]
-    return [F.desc_nulls_last(c) for c in cols]
-
-
 def keep_latest(
     df: DataFrame,
     keys: Sequence[str] = tuple(KEYS),
     version: str = "ingested_date",
     ascending: bool = False,
 ) -> DataFrame:
-    """One row per key: the latest version by :func:`version_order`, whole row kept.
-
-    Written as ``row_number() ... = 1`` so Spark plans a ``WindowGroupLimit`` on both sides
-    of the shuffle: each map task already keeps only its best row per key, which bounds what
-    a hot key sends over the network. Identical repeated rows collapse to one.
+    """One row per key: the latest version, then the greatest measures (NULLs last), whole row kept.
+
+    The other columns are packed into a struct ordered (version, measures..., rest) and the
+    group's ``max`` of it is taken. Struct comparison goes field by field with a NULL field
+    below any value, which is exactly "greatest version, then each measure descending with
+    NULLs last"; with ``ascending`` the ``min`` gives the exact reverse (the first version,
+    NULLs first). Being an aggregation, it is combined on the map side: a city-day delivered
+    many times sends at most one partial row per map task across the shuffle, and identical
+    repeated rows collapse to one.
     """
-    w = Window.partitionBy(*keys).orderBy(*version_order(version, ascending))
-    return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop("_version_rank")
+    rest = [c for c in df.columns if c not in keys and c != version and c not in MEASURES]
+    packed = F.struct(*[F.col(c) for c in [version, *MEASURES, *rest]])
+    pick = F.min(packed) if ascending else F.max(packed)
+    return df.groupBy(*keys).agg(pick.alias("_version")).select(
+        *[F.col(c) for c in keys], *[F.col(f"_version.{c}").alias(c) for c in [version, *MEASURES, *rest]]
+    ).select(*df.columns)
