@@ -9,12 +9,14 @@ else reads it: a re-executed stage never fetches twice into the same run.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -63,6 +65,8 @@ def fetch_all(
     holds a bounded number of requests.
     """
     send = transport or urllib_transport
+    # Ship this module's code with the task, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or max(1, requests.sparkSession.sparkContext.defaultParallelism)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
