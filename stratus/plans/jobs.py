@@ -234,7 +234,7 @@ def catch_up_run_dates(
 
 
 def _has_table(spark: SparkSession) -> bool:
-    return spark.catalog.tableExists(settings.MART_TABLE, settings.MART_LAYER)
+    return spark.catalog.tableExists(f"{settings.MART_LAYER}.{settings.MART_TABLE}")
 
 
 # ---------------------------------------------------------------------------------------------
