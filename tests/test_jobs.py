@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from compare import same_rows
 from stratus.operators.checks import ChecksFailed
 from stratus.plans import jobs
 from stratus.plans import queries as Q
