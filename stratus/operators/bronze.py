@@ -6,7 +6,7 @@ on run_date, or joins the location registry (one row per location) on location_i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus import settings
@@ -122,40 +122,61 @@ def fetch_attempt_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def in_scope_counts(run_dates: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per run date (a column ``run_date`` of ISO text), how many registered locations are in scope.
+
+    A sweep instead of a range join: every location adds one from its ``added_on`` and removes
+    one the day after ``retired_on``. The changes are summed per day (one row per distinct day,
+    combined map-side), and a running total over those days, which number a few thousand over
+    decades, gives the count on each run date.
+    """
+    changes = (
+        locations.select(F.col("added_on").alias("_day"), F.lit(1).alias("_delta"))
+        .unionByName(
+            locations.where(F.col("retired_on").isNotNull()).select(
+                F.date_add("retired_on", 1).alias("_day"), F.lit(-1).alias("_delta")
+            )
+        )
+        .groupBy("_day")
+        .agg(F.sum("_delta").alias("_delta"))
+    )
+    days = run_dates.select("run_date", F.to_date("run_date").alias("_day")).distinct()
+    timeline = changes.unionByName(days.select("_day", F.lit(0).alias("_delta"))).groupBy("_day").agg(
+        F.sum("_delta").alias("_delta")
+    )
+    running = timeline.withColumn(
+        "in_scope",
+        F.sum("_delta").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    return days.join(running, "_day").select("run_date", F.col("in_scope").cast("long"))
+
+
 def registry_fetch_coverage(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run date: in-scope locations, those that responded or succeeded, and unexpected ones.
 
-    Responses collapse to one row per (run_date, location) before the registry is joined, and
-    the in-scope count joins the distinct run dates with the registry on the date range: both
-    sides are small (run dates x registry) next to the responses.
+    Responses collapse to one row per (run_date, location) first; the registry is then joined
+    on location_id (an equi-join; the registry has one row per location) to tell in-scope
+    responders from unexpected ones. In-scope totals come from :func:`in_scope_counts`.
     """
     per_location = responses.groupBy("run_date", "location_id").agg(
         F.max((F.col("http_status") == F.lit(200)).cast("int")).alias("_ok")
     )
     reg = locations.select("location_id", "added_on", "retired_on")
-    dates = per_location.select("run_date").distinct().withColumn("_day", F.to_date("run_date"))
-    scope = dates.join(reg, in_scope(F.col("_day")))
-    in_scope_counts = scope.groupBy("run_date").agg(F.count(F.lit(1)).alias("in_scope"))
-    responded = (
-        per_location.join(scope.select("run_date", "location_id", F.lit(True).alias("_in")), ["run_date", "location_id"], "left")
-        .groupBy("run_date")
-        .agg(
-            F.count_if(F.col("_in").isNotNull()).alias("responded"),
-            F.count_if(F.col("_in").isNotNull() & (F.col("_ok") == 1)).alias("succeeded"),
-            F.count_if(F.col("_in").isNull()).alias("unexpected"),
-        )
+    flagged = per_location.join(reg, "location_id", "left").withColumn(
+        "_in", F.coalesce(in_scope(F.to_date("run_date")), F.lit(False))
     )
-    return (
-        dates.select("run_date")
-        .join(in_scope_counts, "run_date", "left")
-        .join(responded, "run_date", "left")
-        .select(
-            "run_date",
-            F.coalesce("in_scope", F.lit(0)).cast("long").alias("in_scope"),
-            F.coalesce("responded", F.lit(0)).cast("long").alias("responded"),
-            F.coalesce("succeeded", F.lit(0)).cast("long").alias("succeeded"),
-            F.coalesce("unexpected", F.lit(0)).cast("long").alias("unexpected"),
-        )
+    responded = flagged.groupBy("run_date").agg(
+        F.count_if(F.col("_in")).alias("responded"),
+        F.count_if(F.col("_in") & (F.col("_ok") == 1)).alias("succeeded"),
+        F.count_if(~F.col("_in")).alias("unexpected"),
+    )
+    scope = in_scope_counts(per_location.select("run_date"), locations)
+    return responded.join(scope, "run_date", "left").select(
+        "run_date",
+        F.coalesce("in_scope", F.lit(0)).cast("long").alias("in_scope"),
+        F.col("responded").cast("long"),
+        F.col("succeeded").cast("long"),
+        F.col("unexpected").cast("long"),
     )
 
 

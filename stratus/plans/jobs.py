@@ -9,6 +9,7 @@ months.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -259,12 +260,25 @@ def _touched_months(rows: DataFrame) -> DataFrame:
     )
 
 
+def _month_list(touched: DataFrame) -> list:
+    """The distinct months of a set of city-months (a few per run; bounded by the history's months)."""
+    return sorted(r[0] for r in touched.select("weather_month").distinct().collect())
+
+
 def _within(silver: DataFrame, months: DataFrame) -> DataFrame:
-    """Silver rows of the given city-months (a semi-join, so each silver row appears at most once)."""
-    keyed = silver.withColumn(
-        "_month",
-        F.when(F.col("weather_date").isNotNull(), month_start(strict_date("weather_date"))),
-    )
+    """Silver rows of the given city-months (a semi-join, so each silver row appears at most once).
+
+    The months' overall date range is applied first as a string range on the stored
+    weather_date, which the Parquet scan uses to skip row groups; the semi-join with the
+    (small) set of city-months then keeps exactly the touched ones.
+    """
+    listed = _month_list(months)
+    if not listed:
+        return silver.limit(0)
+    first = listed[0].isoformat()
+    after = (listed[-1].replace(day=28) + datetime.timedelta(days=4)).replace(day=1).isoformat()
+    ranged = silver.where((F.col("weather_date") >= F.lit(first)) & (F.col("weather_date") < F.lit(after)))
+    keyed = ranged.withColumn("_month", month_start(strict_date("weather_date")))
     return keyed.join(
         months.select(F.col("city_name").alias("_c"), F.col("weather_month").alias("_m")),
         (F.col("city_name") == F.col("_c")) & (F.col("_month") == F.col("_m")),
@@ -309,9 +323,9 @@ def incremental_monthly_summary(spark: SparkSession, lake: Lake, silver: DataFra
     touched = _touched_months(new_rows)
     upto = silver.where(F.col("ingested_at") <= F.lit(run_date))
     recomputed = monthly_city_summary(enrich_observations(stage_observations(_within(upto, touched))))
-    stored = read_partitioned(spark, path, MART_COLUMNS)
-    months = touched.select("weather_month").distinct()
-    kept = stored.join(months, "weather_month", "left_semi").join(touched, MART_KEYS, "left_anti")
+    months = _month_list(touched)
+    stored = spark.read.parquet(path).where(F.col("_partition_month").isin(months)).select(*MART_COLUMNS)
+    kept = stored.join(touched, MART_KEYS, "left_anti")
     replace_month_partitions(spark, path, kept.unionByName(recomputed), MART_COLUMNS)
     return read_partitioned(spark, path, MART_COLUMNS)
 
@@ -338,11 +352,11 @@ def merge_silver_run_into_staging(spark: SparkSession, lake: Lake, silver: DataF
 def merge_run(spark: SparkSession, staging_path: str, run_rows: DataFrame) -> None:
     """Merge silver rows into the month-partitioned staging table at ``staging_path``."""
     incoming = stage_observations(run_rows).withColumn("weather_month", month_start("weather_date"))
-    months = incoming.select("weather_month").distinct()
+    months = _month_list(incoming)
     stored = (
         spark.read.parquet(staging_path)
+        .where(F.col("_partition_month").isin(months))
         .select(*STAGING_COLUMNS, F.col("_partition_month").alias("weather_month"))
-        .join(months, "weather_month", "left_semi")
     )
     merged = keep_latest(stored.unionByName(incoming)).select(*STAGING_COLUMNS, "weather_month")
     replace_month_partitions(spark, staging_path, merged, [*STAGING_COLUMNS, "weather_month"])

@@ -115,6 +115,7 @@ def silver_to_mart(
         touched = touched.checkpoint()
         staged = (
             spark.read.parquet(staging_path)
+            .where(F.col("_partition_month").isin(jobs._month_list(touched)))
             .select(*STAGING_COLUMNS, "weather_month")
             .join(touched, ["city_name", "weather_month"], "left_semi")
             .select(*STAGING_COLUMNS)
@@ -123,9 +124,9 @@ def silver_to_mart(
         if not _path_exists(spark, mart_path):
             jobs.store_partitioned(recomputed, mart_path, "weather_month")
             return
-        stored = spark.read.parquet(mart_path).select(*MART_COLUMNS)
-        months = touched.select("weather_month").distinct()
-        kept = stored.join(months, "weather_month", "left_semi").join(touched, MART_KEYS, "left_anti")
+        months = jobs._month_list(touched)
+        stored = spark.read.parquet(mart_path).where(F.col("_partition_month").isin(months)).select(*MART_COLUMNS)
+        kept = stored.join(touched, MART_KEYS, "left_anti")
         jobs.replace_month_partitions(spark, mart_path, kept.unionByName(recomputed), MART_COLUMNS)
 
     return _run(_stream(spark, silver_folder, SILVER, files_per_batch), apply, checkpoint, once)
