@@ -8,7 +8,7 @@ micro-batch. The SQL constants beside them state the same models for DuckDB over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus import settings
@@ -54,10 +54,15 @@ def enrich_observations(
     ).select(*ENRICHED_COLUMNS)
 
 
-def monthly_city_summary(enriched: DataFrame) -> DataFrame:
-    """The mart: sixteen aggregates per (city_name, weather_month) in one hash aggregation."""
-    aggs = mart_aggregates()
-    return enriched.groupBy(*MART_KEYS).agg(*aliased(aggs, MART_COLUMNS[2:])).select(*MART_COLUMNS)
+def monthly_city_summary(enriched: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The mart: sixteen aggregates per (city_name, weather_month) in one hash aggregation.
+
+    ``extra`` aggregates (by output name) are computed in the same grouping and kept after
+    the mart's columns, so a job that needs more per city-month does not group twice.
+    """
+    extra = extra or {}
+    aggs = [*aliased(mart_aggregates(), MART_COLUMNS[2:]), *aliased(extra)]
+    return enriched.groupBy(*MART_KEYS).agg(*aggs).select(*MART_COLUMNS, *extra)
 
 
 def build_models(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

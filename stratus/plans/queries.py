@@ -248,17 +248,22 @@ def approx_grain_audit(spark, tables_dir):
 
 
 def not_null_checks(spark, tables_dir):
-    st = staging(spark, tables_dir)
-    return checks.not_null_checks(st, monthly_city_summary(enrich_observations(st)))
+    report = _check_report_from_silver(spark, tables_dir).where(F.col("test") == F.lit("not_null"))
+    return report.select("model", "column_name", "failures")
 
 
 def accepted_city_check(spark, tables_dir):
     return checks.unaccepted_values(staging(spark, tables_dir), "city_name", T.locations(spark, tables_dir), "name")
 
 
+def _check_report_from_silver(spark, tables_dir):
+    # The mart is not stored here, so its grouping also counts staging's NULLs: one staging pass.
+    registry = T.locations(spark, tables_dir).select("name")
+    return checks.check_report_of_enriched(enriched(spark, tables_dir), registry, monthly_city_summary)
+
+
 def model_check_report(spark, tables_dir):
-    st = staging(spark, tables_dir)
-    return checks.check_report(st, monthly_city_summary(enrich_observations(st)), T.locations(spark, tables_dir))
+    return _check_report_from_silver(spark, tables_dir)
 
 
 def silver_rows_per_run(spark, tables_dir):
