@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, language_id, mixing, quality, repeats, simhash
+from stratus.llm import decontamination, extraction, language_id, mixing, neighbours, quality, repeats, simhash
 from stratus.llm.text import fold
 from stratus.settings import checkpoint_root
 
@@ -54,3 +54,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix to target weights takes."""
     return mixing.mix(read(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of every twentieth vector, searched among all vectors."""
+    return neighbours.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extraction.with_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
