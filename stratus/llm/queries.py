@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, extraction, language_id, mixing, neighbours, quality, repeats, simhash
+from stratus.llm import decontamination, extraction, language_id, language_model, mixing, neighbours, quality, repeats, simhash
 from stratus.llm.text import fold
 from stratus.settings import checkpoint_root
 
@@ -65,3 +65,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extraction.with_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model learned from nine tenths of them."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    scored = language_model.score(read(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
