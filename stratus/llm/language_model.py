@@ -92,7 +92,7 @@ class Trie:
     """Trigrams ``before, context, word`` of numbers below ``size``, stored by context."""
 
     def __init__(self, before: np.ndarray, context: np.ndarray, word: np.ndarray, size: int, file) -> None:
-        self.size = size
+        self.size = size = np.int64(size)
         pairs, counts = np.unique(context * size + word, return_counts=True)
         parents = pairs // size
         starts = np.searchsorted(parents, np.arange(size + 1))
@@ -133,7 +133,7 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     tokens = np.insert(hashes, begins[1:], END)
     begins = begins + np.arange(len(begins))
     words, word = np.unique(tokens, return_inverse=True)
-    return words, word, np.repeat(np.arange(batch.num_rows), np.diff(begins)), begins[:-1], np.asarray(batch.column("learns").to_numpy(zero_copy_only=False), bool)
+    return words, word.astype(np.int32), np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(begins)), begins[:-1], np.asarray(batch.column("learns").to_numpy(zero_copy_only=False), bool)
 
 
 _COUNTED = "part int, ids binary, words binary, learned binary, holders binary, texts binary, times binary"
@@ -141,10 +141,10 @@ _COUNTED = "part int, ids binary, words binary, learned binary, holders binary,
 
 def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Count the words of slices of text, each word once per text that holds it."""
-    for batch in text_slices(batches, most_bytes=16 << 20):
+    for batch in text_slices(batches, most_bytes=8 << 20):
         words, word, text, _, learns = _tokens(batch)
         learned = np.bincount(word[learns[text]], minlength=len(words)).astype(np.uint32)
-        pairs, times = np.unique(word * batch.num_rows + text, return_counts=True)
+        pairs, times = np.unique(word * np.int64(batch.num_rows) + text, return_counts=True)
         holders = np.bincount(pairs // batch.num_rows, minlength=len(words))
         cuts = np.searchsorted(_parts(words, parts), np.arange(parts + 1))
         ends = np.r_[0, np.cumsum(holders)][cuts]
@@ -209,7 +209,7 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, frequent: FrequentWords
 
     A frequent word is spread by the word before it, so trigrams stay together.
     """
-    for batch in text_slices(batches, most_bytes=16 << 20):
+    for batch in text_slices(batches, most_bytes=8 << 20):
         words, word, text, first, learns = _tokens(batch)
         hashes = np.r_[words, NOTHING]
         context, before = np.roll(word, 1), np.roll(word, 2)
@@ -243,11 +243,12 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _by_part(batches):
         dictionaries = [_expand(r["words"], np.uint64) for r in rows]
         words, number = np.unique(np.concatenate(dictionaries), return_inverse=True)
+        number = number.astype(np.int32)
         starts = np.cumsum([0, *map(len, dictionaries)])
         three = [np.concatenate([number[s + _expand(r[c], np.uint32)] for r, s in zip(rows, starts, strict=False)]) for c in ("before", "context", "word")]
         ids = np.concatenate([np.cumsum(_expand(r["ids"], np.int64)) for r in rows])
-        text = np.repeat(np.arange(len(ids)), np.concatenate([_expand(r["sizes"], np.uint32) for r in rows]))
-        order = np.argsort(three[1] * len(words) + three[2])  # neighbours in the trie are looked up one after another
+        text = np.repeat(np.arange(len(ids), dtype=np.int32), np.concatenate([_expand(r["sizes"], np.uint32) for r in rows]))
+        order = np.argsort(three[1] * np.int64(len(words)) + three[2])  # neighbours in the trie are looked up one after another
         three, text = [c[order] for c in three], text[order]
         opening = words[three[0]] == NOTHING
         learned = np.concatenate([_expand(r["learns"], np.uint8) for r in rows]).astype(bool)[text] & ~opening
