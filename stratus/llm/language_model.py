@@ -24,8 +24,10 @@ from stratus.llm.text import hash_words, pack, pieces, scramble, text_slices, un
 from stratus.settings import new_work_dir
 
 #: Stands for the end of a text, and before its first word; and in place of what precedes that.
-END, NOTHING = np.uint64(0x9D8A4E3F21C60B57), np.uint64(0x3B1F6C5DE2A79048)
+END, NOTHING = np.uint64(0x9D8A4E3F21C60000), np.uint64(0x3B1F6C5DE2A70000)
 SMOOTHING = 0.1
+#: Bits of a word's hash by which predictions know it; counting uses all 64.
+_KNOWN_BY = -1 << 16
 _STEP = 1 / 4096
 
 
@@ -33,8 +35,12 @@ def _squeeze(values: np.ndarray) -> bytes:
     return zstandard.compress(pack(values), 1)
 
 
-def _expand(data: bytes, kind: type) -> np.ndarray:
-    return unpack(zstandard.decompress(data), kind)
+def _expand(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return unpack(zstandard.decompress(data.as_buffer()), kind)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_expand(data, kind) for data in column])
 
 
 class MonotoneList:
@@ -157,32 +163,36 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 6, strict=True)], ["part", "ids", "words", "learned", "holders", "texts", "times"])
 
 
-def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each part; parts arrive one after another."""
-    held: list[dict] = []
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The packed columns of each part; parts arrive one after another."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for row in batch.to_pylist():
-            if held and row["part"] != held[-1]["part"]:
-                yield held
+        part = np.asarray(batch.column("part"))
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start == end:
+                continue
+            if held and held[-1].column("part")[0].as_py() != part[start]:
+                yield pa.Table.from_batches(held)
                 held = []
-            held.append(row)
+            held.append(batch.slice(start, end - start))
     if held:
-        yield held
+        yield pa.Table.from_batches(held)
 
 
 def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of words with their counts, and of texts with the sums of their words' log counts."""
     for rows in _by_part(batches):
-        words, at = np.unique(np.concatenate([_expand(r["words"], np.uint64) for r in rows]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([_expand(r["learned"], np.uint32) for r in rows])).astype(np.int64)
+        words, at = np.unique(_joined(rows["words"], np.uint64), return_inverse=True)
+        counts = np.bincount(at, _joined(rows["learned"], np.uint32)).astype(np.int64)
         none = pa.nulls(len(words))
         yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts), none.cast(pa.int64()), none.cast(pa.float64()), none.cast(pa.int64())], ["word", "learned", "doc_id", "logs", "known"])
         done, ids, logs, known, tokens = 0, [], [], [], []
-        for r in rows:
-            holders = _expand(r["holders"], np.uint32)
+        for row_ids, row_holders, row_texts, row_times in zip(*(rows[c] for c in ("ids", "holders", "texts", "times")), strict=True):
+            holders = _expand(row_holders, np.uint32)
             of = np.repeat(counts[at[done : done + len(holders)]], holders)
             done += len(holders)
-            doc, text, times = np.cumsum(_expand(r["ids"], np.int64)), _expand(r["texts"], np.uint32), _expand(r["times"], np.uint32)
+            doc, text, times = np.cumsum(_expand(row_ids, np.int64)), _expand(row_texts, np.uint32), _expand(row_times, np.uint32)
             total = np.bincount(text, times, len(doc))
             some = total > 0
             ids.append(doc[some])
@@ -211,6 +221,7 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, frequent: FrequentWords
     """
     for batch in text_slices(batches, most_bytes=8 << 20):
         words, word, text, first, learns = _tokens(batch)
+        words &= np.int64(_KNOWN_BY).view(np.uint64)
         hashes = np.r_[words, NOTHING]
         context, before = np.roll(word, 1), np.roll(word, 2)
         context[first], before[first] = word[first], len(words)
@@ -241,17 +252,16 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows without a ``word`` sum the scores of a text; the others name a word still to be scored.
     """
     for rows in _by_part(batches):
-        dictionaries = [_expand(r["words"], np.uint64) for r in rows]
+        dictionaries = [_expand(d, np.uint64) for d in rows["words"]]
         words, number = np.unique(np.concatenate(dictionaries), return_inverse=True)
-        number = number.astype(np.int32)
-        starts = np.cumsum([0, *map(len, dictionaries)])
-        three = [np.concatenate([number[s + _expand(r[c], np.uint32)] for r, s in zip(rows, starts, strict=False)]) for c in ("before", "context", "word")]
-        ids = np.concatenate([np.cumsum(_expand(r["ids"], np.int64)) for r in rows])
-        text = np.repeat(np.arange(len(ids), dtype=np.int32), np.concatenate([_expand(r["sizes"], np.uint32) for r in rows]))
+        number = np.split(number.astype(np.int32), np.cumsum([len(d) for d in dictionaries])[:-1])
+        three = [np.concatenate([n[_expand(used, np.uint32)] for n, used in zip(number, rows[c], strict=True)]) for c in ("before", "context", "word")]
+        ids = np.concatenate([np.cumsum(_expand(d, np.int64)) for d in rows["ids"]])
+        text = np.repeat(np.arange(len(ids), dtype=np.int32), _joined(rows["sizes"], np.uint32))
         order = np.argsort(three[1] * np.int64(len(words)) + three[2])  # neighbours in the trie are looked up one after another
         three, text = [c[order] for c in three], text[order]
         opening = words[three[0]] == NOTHING
-        learned = np.concatenate([_expand(r["learns"], np.uint8) for r in rows]).astype(bool)[text] & ~opening
+        learned = _joined(rows["learns"], np.uint8).astype(bool)[text] & ~opening
         with tempfile.TemporaryFile() as file:
             trie = Trie(*(c[learned] for c in three), len(words), file)
             logs, known = trie.score(*three)
@@ -264,7 +274,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(ids[text[at]]), pa.array(words[three[2][at]].view(np.int64)), pa.array(np.zeros(len(at)))], ["doc_id", "word", "score"])
 
 
-def score(docs: DataFrame, learns: Column, part_bytes: int = 32 << 20) -> DataFrame:
+def score(docs: DataFrame, learns: Column, part_bytes: int = 18 << 20) -> DataFrame:
     """Columns ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every ``doc_id``.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased; each text ends with one
@@ -281,7 +291,7 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 32 << 20) -> DataFr
     work = new_work_dir(spark, "language-model")
     texts = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns")).where("doc_id is not null")
     parts = pieces(texts, part_bytes)
-    counted = texts.mapInArrow(lambda b: _count(b, parts), _COUNTED).repartition(parts, "part").sortWithinPartitions("part")
+    counted = texts.mapInArrow(lambda b: _count(b, parts), _COUNTED).repartitionById(parts, F.col("part"))
     counted.mapInArrow(_sum, "word long, learned long, doc_id long, logs double, known long").write.parquet(f"{work}/words")
     counted = spark.read.parquet(f"{work}/words")
     words, sums = counted.where("word is not null").select("word", "learned"), counted.where("word is null")
@@ -289,10 +299,11 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 32 << 20) -> DataFr
     totals = words.where("learned > 0").agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     space = float(np.log10(totals["tokens"] + SMOOTHING * (totals["distinct"] + 1)))
     most = max(totals["tokens"] // (4 * parts), totals["tokens"] // 65536, 1)
+    words = words.groupBy(F.col("word").bitwiseAND(F.lit(_KNOWN_BY)).alias("word")).agg(F.sum("learned").alias("learned"))
     many = words.where(F.col("learned") > most).toPandas().sort_values("word", key=lambda c: c.to_numpy().view(np.uint64))
     frequent = FrequentWords(many["word"].to_numpy(np.int64).view(np.uint64), (many["learned"].to_numpy(np.int64) // most + 1).astype(np.uint64))
 
-    dealt = texts.mapInArrow(lambda b: _deal(b, parts, frequent), _PREDICTED).repartition(parts, "part").sortWithinPartitions("part")
+    dealt = texts.mapInArrow(lambda b: _deal(b, parts, frequent), _PREDICTED).repartitionById(parts, F.col("part"))
     dealt.mapInArrow(_score, "doc_id long, word long, score double").write.parquet(f"{work}/scores")
     scored = spark.read.parquet(f"{work}/scores")
     left = scored.where("word is not null").join(words, "word").select("doc_id", (F.log10(F.col("learned") + SMOOTHING) - space).alias("score"))
