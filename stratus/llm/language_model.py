@@ -274,7 +274,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(ids[text[at]]), pa.array(words[three[2][at]].view(np.int64)), pa.array(np.zeros(len(at)))], ["doc_id", "word", "score"])
 
 
-def score(docs: DataFrame, learns: Column, part_bytes: int = 18 << 20) -> DataFrame:
+def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFrame:
     """Columns ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every ``doc_id``.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased; each text ends with one
