@@ -1,43 +0,0 @@
-"""Column-level building blocks."""
-
-from stratus.functions.columns import (
-    dated_key,
-    days_in_month,
-    exact_mean,
-    exact_sum,
-    iso_weekday,
-    json_leaf,
-    month_start,
-    plain_number,
-    rainy_flag,
-    round2,
-    slug,
-    strict_date,
-    temp_midpoint,
-    temp_range,
-    temperature_band,
-    try_strict_date,
-    utc_date,
-    windy_flag,
-)
-
-__all__ = [
-    "dated_key",
-    "days_in_month",
-    "exact_mean",
-    "exact_sum",
-    "iso_weekday",
-    "json_leaf",
-    "month_start",
-    "plain_number",
-    "rainy_flag",
-    "round2",
-    "slug",
-    "strict_date",
-    "temp_midpoint",
-    "temp_range",
-    "temperature_band",
-    "try_strict_date",
-    "utc_date",
-    "windy_flag",
-]

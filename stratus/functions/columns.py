@@ -99,17 +99,19 @@ def try_strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` exactly, or NULL for anything else (``2024-02-30``, ``2024-01``).
 
     Ten characters with a digit first and hyphens at positions 5 and 8, then Spark's own date
-    cast, which rejects impossible days. Plain comparisons and a cast stay far cheaper inside
-    generated code than a regular expression or a formatter per row.
+    cast, which rejects impossible days, and the date written out again, which rejects what the
+    cast forgives (``2024-01-5T``). Plain comparisons and casts stay far cheaper inside generated
+    code than a regular expression or a formatter per row.
     """
     t = _col(text)
+    parsed = t.try_cast("date")
     shaped = (
         (F.length(t) == F.lit(10))
         & F.substring(t, 1, 1).between(F.lit("0"), F.lit("9"))
         & (F.substring(t, 5, 1) == F.lit("-"))
         & (F.substring(t, 8, 1) == F.lit("-"))
     )
-    return F.when(shaped, t.try_cast("date"))
+    return F.when(shaped & (parsed.cast("string") == t), parsed)
 
 
 def strict_date(text: Column | str) -> Column:

@@ -35,9 +35,10 @@ class RunFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
-    """Folders of one deployment, all under ``root`` on shared storage."""
+    """Folders of one deployment, under ``root`` on shared storage; silver may lie elsewhere."""
 
     root: str
+    silver_root: str | None = None
 
     @property
     def bronze(self) -> str:
@@ -45,7 +46,7 @@ class Lake:
 
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver"
+        return self.silver_root or f"{self.root}/silver"
 
     @property
     def quarantine(self) -> str:
@@ -122,11 +123,8 @@ def run_payloads(responses: DataFrame, registry: DataFrame, run_dates: Iterable[
     """
     dates = list(run_dates)
     payloads = B.select_fetched_payloads(responses.where(F.col("run_date").isin(dates)))
-    spark = responses.sparkSession
-    date_rows = spark.createDataFrame([(d,) for d in dates], "run_date string").withColumn(
-        "_day", strict_date("run_date")
-    )
-    scope = date_rows.join(registry.select("location_id", "name", "added_on", "retired_on"), B.in_scope(F.col("_day")))
+    each_date = F.explode(F.lit(dates).cast("array<string>")).alias("run_date")
+    scope = registry.select(each_date, "location_id", "name", "added_on", "retired_on").where(B.in_scope(strict_date("run_date")))
     joined = scope.join(payloads, ["run_date", "location_id"], "left")
     problem = F.when(F.col("payload").isNull(), F.lit("no_response")).otherwise(defect(parse("payload")))
     return joined.select("run_date", "location_id", "name", "payload", problem.alias("problem"))
@@ -177,7 +175,8 @@ def daily_ingest_run(
     checked = run_payloads(responses, registry, [run_date])
     loaded, failed = loadable_dates(checked)
     if failed or not loaded:
-        raise RunFailed(f"run {run_date} cannot be loaded: a location in scope has no usable payload")
+        reasons = {r["problem"]: r["count"] for r in checked.where("problem is not null").groupBy("problem").count().collect()}
+        raise RunFailed(f"run {run_date} cannot be loaded: locations without a usable payload by reason: {reasons}")
     land_and_flatten(spark, lake, checked, loaded)
     return refresh_models(spark, lake, registry, fail=fail)
 
@@ -221,23 +220,20 @@ def catch_up_run_dates(
     """Load a backlog one date after another, each as a daily run; returns (final mart, failed dates).
 
     Dates run in ascending order whatever order they are given in; a failed date leaves its
-    silver unchanged and the loop goes on. The models are refreshed after each date.
+    silver unchanged and the loop goes on. All payloads are judged in one pass first. The models
+    are refreshed after each date, and from this lake's silver as it is if no date can load.
     """
-    failed: list[str] = []
-    for d in sorted(set(run_dates)):
-        try:
-            daily_ingest_run(spark, lake, responses, registry, d, fail=False)
-        except RunFailed:
-            failed.append(d)
-    if not _has_table(spark):
+    dates = sorted(set(run_dates))
+    loaded, _ = loadable_dates(run_payloads(responses, registry, dates))
+    for d in loaded:
+        land_and_flatten(spark, lake, run_payloads(responses, registry, [d]), [d])
+        refresh_models(spark, lake, registry, fail=False)
+    failed = [d for d in dates if d not in loaded]
+    if not loaded:
         refresh_models(spark, lake, registry, fail=False)
     return spark.table(L.qualified(settings.MART_LAYER, settings.MART_TABLE)), failed
 
 
-def _has_table(spark: SparkSession) -> bool:
-    return spark.catalog.tableExists(f"{settings.MART_LAYER}.{settings.MART_TABLE}")
-
-
 # ---------------------------------------------------------------------------------------------
 # Incremental upkeep of stored models
 

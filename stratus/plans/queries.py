@@ -8,6 +8,8 @@ lake under the session's shared checkpoint folder and return what they wrote, re
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +155,7 @@ def approx_distinct_locations_per_month(spark, tables_dir):
     """HyperLogLog estimate of distinct cities per month, beside the exact silver row count."""
     s = drop_null_keys(T.silver(spark, tables_dir))
     return s.groupBy(month_start(strict_date("weather_date")).alias("weather_month")).agg(
-        F.approx_count_distinct("city_name", 0.02).alias("approx_cities"),
+        F.approx_count_distinct("city_name", 0.01).alias("approx_cities"),
         F.count(F.lit(1)).alias("silver_rows"),
     )
 
@@ -457,9 +459,14 @@ def seeded_lake(spark: SparkSession, tables_dir: str, purpose: str) -> jobs.Lake
     return lake
 
 
+def recorded_lake(spark: SparkSession, tables_dir: str, purpose: str) -> jobs.Lake:
+    """A fresh lake that reads the recorded silver history where it is, for jobs that don't change it."""
+    return replace(jobs.Lake.fresh(spark, purpose), silver_root=f"{tables_dir}/weather_silver.parquet")
+
+
 def refresh_models(spark, tables_dir):
     """Rebuild, publish and check the models; the check report (also when a check fails)."""
-    lake = seeded_lake(spark, tables_dir, "refresh")
+    lake = recorded_lake(spark, tables_dir, "refresh")
     try:
         return jobs.refresh_models(spark, lake, T.locations(spark, tables_dir))
     except checks.ChecksFailed as failed:
@@ -467,13 +474,13 @@ def refresh_models(spark, tables_dir):
 
 
 def publish_model_views(spark, tables_dir):
-    lake = seeded_lake(spark, tables_dir, "views")
+    lake = recorded_lake(spark, tables_dir, "views")
     _, enriched_view, _ = jobs.publish_models(spark, lake)
     return enriched_view
 
 
 def publish_mart_table(spark, tables_dir):
-    lake = seeded_lake(spark, tables_dir, "mart")
+    lake = recorded_lake(spark, tables_dir, "mart")
     _, _, mart_table = jobs.publish_models(spark, lake)
     return mart_table
 
@@ -487,7 +494,7 @@ def ordered_monthly_summary(spark, tables_dir, by: str = "city"):
 def daily_ingest_run(spark, tables_dir, run_date: str | None = None):
     """One daily run over the recorded fetches of ``run_date`` (default: the latest that can load)."""
     responses, registry = T.responses(spark, tables_dir), T.locations(spark, tables_dir)
-    d = run_date or _latest_loadable_date(responses, registry)
+    d = run_date or _latest_loadable_date(responses, registry) or _latest_response_date(responses)
     lake = seeded_lake(spark, tables_dir, "daily")
     try:
         return jobs.daily_ingest_run(spark, lake, responses, registry, d)
@@ -506,11 +513,10 @@ def backfill_run_range(spark, tables_dir, first: str | None = None, last: str |
 
 
 def catch_up_run_dates(spark, tables_dir, run_dates: list[str] | None = None):
-    """Load a backlog of run dates one after another (default: the last seven recorded dates)."""
+    """Load a backlog of run dates one after another (default: every recorded run date)."""
     responses, registry = T.responses(spark, tables_dir), T.locations(spark, tables_dir)
     if run_dates is None:
-        rows = responses.select("run_date").distinct().orderBy(F.desc("run_date")).limit(7).collect()
-        run_dates = [r["run_date"] for r in rows]
+        run_dates = [r["run_date"] for r in responses.select("run_date").distinct().collect()]
     lake = seeded_lake(spark, tables_dir, "catchup")
     final_mart, _ = jobs.catch_up_run_dates(spark, lake, responses, registry, run_dates)
     return final_mart

@@ -39,23 +39,13 @@ def _require_rows(df: DataFrame, what: str) -> None:
         raise EmptyBatch(f"refusing to write an empty {what} batch")
 
 
-# Rows per written file; a run date larger than this is spread over several files and tasks.
-TARGET_ROWS_PER_FILE = 4_000_000
+def _clustered(df: DataFrame, partition: str) -> DataFrame:
+    """Bring the rows of each partition value together, so that few tasks write each.
 
-
-def _clustered(df: DataFrame, partition: str, spread: list[str], target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
-    """Shuffle rows so each partition value is written by few tasks, in files of bounded size.
-
-    Without this every task writes one small file per partition value it happens to hold.
-    The largest partition value decides how many hash buckets each value is split into, so a
-    huge run date (a catch-up) is written by many tasks rather than one.
+    Adaptive execution splits a value with many rows, such as a catch-up's run date, over several
+    tasks and files, and joins small ones.
     """
-    largest = df.groupBy(partition).count().agg(F.max("count").alias("m")).first()["m"] or 0
-    buckets = max(1, -(-int(largest) // target_rows))
-    if buckets == 1:
-        return df.repartition(F.col(partition))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets))
-    return df.repartition(F.col(partition), bucket)
+    return df.hint("rebalance", partition)
 
 
 def write_bronze(docs: DataFrame, bronze_root: str) -> None:
@@ -66,7 +56,7 @@ def write_bronze(docs: DataFrame, bronze_root: str) -> None:
     """
     typed = docs.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_DOCUMENTS.fields])
     _require_rows(typed, "bronze")
-    _dynamic_overwrite(typed, "run_date").parquet(bronze_root)
+    _dynamic_overwrite(_clustered(typed, "run_date"), "run_date").parquet(bronze_root)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, run_date: str | None = None) -> DataFrame:
@@ -95,18 +85,7 @@ def write_silver(rows: DataFrame, silver_root: str) -> None:
     """
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER.fields])
     _require_rows(typed, "silver")
-    _dynamic_overwrite(_clustered(typed, "ingested_at", ["city_name", "weather_date"]), "ingested_at").parquet(
-        silver_root
-    )
-
-
-def replace_silver_dates(rows: DataFrame, silver_root: str, run_dates: list[str]) -> None:
-    """Replace silver for exactly ``run_dates``: the dates with rows are overwritten by them.
-
-    Dates in the list without rows are left untouched, since Spark's dynamic overwrite only
-    touches partitions it writes.
-    """
-    write_silver(rows.where(F.col("ingested_at").isin(run_dates)), silver_root)
+    _dynamic_overwrite(_clustered(typed, "ingested_at"), "ingested_at").parquet(silver_root)
 
 
 def scan_silver(

@@ -29,7 +29,7 @@ def test_round2_rounds_the_double_times_100(spark, value, expected):
 def test_strict_date_accepts_iso_and_rejects_anything_else(spark):
     assert one(spark, C.strict_date("s"), "2024-02-29", "s string") == dt.date(2024, 2, 29)
     assert one(spark, C.strict_date("s"), None, "s string") is None
-    for bad in ["2024-02-30", "2024-01", "2024", "2024-1-05", " 2024-01-05", "2024-01-05T00:00"]:
+    for bad in ["2024-02-30", "2024-01-5T", "2024-01-5 ", "2024-01", "2024", "2024-1-05", " 2024-01-05", "2024-01-05T00:00"]:
         assert one(spark, C.try_strict_date("s"), bad, "s string") is None
         with pytest.raises(PySparkException):
             one(spark, C.strict_date("s"), bad, "s string")

@@ -133,6 +133,18 @@ def test_catch_up_does_not_depend_on_listed_order(spark, small):
     assert results[0] == results[1]
 
 
+def test_catch_up_without_a_loadable_date_returns_this_lakes_mart(spark, small):
+    registry = T.locations(spark, small)
+    nothing = T.responses(spark, small).where("http_status = 0")
+    other = Q.seeded_lake(spark, small, "t-other")
+    jobs.refresh_models(spark, other, registry, fail=False)
+    lake = jobs.Lake.fresh(spark, "t-none")
+    L.write_silver(T.silver(spark, small).where("ingested_at <= '2022-02-10'"), lake.silver)
+    mart, failed = jobs.catch_up_run_dates(spark, lake, nothing, registry, ["2024-12-31", "2024-12-30"])
+    assert failed == ["2024-12-30", "2024-12-31"]
+    assert rows(mart) == rows(mart_from_silver(L.scan_silver(spark, lake.silver)))
+
+
 def test_merge_twice_changes_nothing(spark, small):
     silver = T.silver(spark, small)
     run = Q._latest_run(silver)
