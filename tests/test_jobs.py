@@ -136,10 +136,11 @@ def test_catch_up_does_not_depend_on_listed_order(spark, small):
 def test_catch_up_without_a_loadable_date_returns_this_lakes_mart(spark, small):
     registry = T.locations(spark, small)
     nothing = T.responses(spark, small).where("http_status = 0")
-    other = Q.seeded_lake(spark, small, "t-other")
+    other = jobs.Lake.fresh(spark, "t-other")
+    L.write_silver(T.silver(spark, small).where("ingested_at between '2023-01-01' and '2023-01-05'"), other.silver)
     jobs.refresh_models(spark, other, registry, fail=False)
     lake = jobs.Lake.fresh(spark, "t-none")
-    L.write_silver(T.silver(spark, small).where("ingested_at <= '2022-02-10'"), lake.silver)
+    L.write_silver(T.silver(spark, small).where("ingested_at <= '2022-01-06'"), lake.silver)
     mart, failed = jobs.catch_up_run_dates(spark, lake, nothing, registry, ["2024-12-31", "2024-12-30"])
     assert failed == ["2024-12-30", "2024-12-31"]
     assert rows(mart) == rows(mart_from_silver(L.scan_silver(spark, lake.silver)))
