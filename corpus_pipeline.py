@@ -27,8 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; drop documents of which nothing is left."""
-    cut = repeats.remove_repeats(docs).select("doc_id", "text", "n_removed")
-    left = docs.drop("text").join(cut, "doc_id").where("n_removed = 0 or text != ''")
+    left = repeats.remove_repeats(docs).where("n_removed = 0 or text != ''")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -15,8 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from stratus.llm.text import hash_words, pack, pieces, text_slices, unpack, window_hashes
 
@@ -117,8 +119,8 @@ def _cut(texts: pa.Table, removed: pa.Table, width: int) -> pa.Table:
     docs, starts = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (docs, starts))
     order = np.argsort(docs, kind="stable")
     docs, starts = docs[order], starts[order]
-    ids, totals, gone, kept = texts.column("doc_id").to_pylist(), [], [], []
-    for doc, text in zip(ids, texts.column("text"), strict=True):
+    totals, gone, kept = [], [], []
+    for doc, text in zip(pc.struct_field(texts.column("rest"), "doc_id").to_pylist(), texts.column("text"), strict=True):
         text = text.as_py()
         words = (text or "").encode().split()
         at = starts[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, side="right")]
@@ -133,17 +135,19 @@ def _cut(texts: pa.Table, removed: pa.Table, width: int) -> pa.Table:
             kept.append(text)
             gone.append(0)
         totals.append(len(words))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "text": pa.array(kept, pa.string())})
+    return pa.table({"rest": texts.column("rest"), "text": pa.array(kept, pa.string()), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(gone, pa.int64())})
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, part_bytes: int = 6 << 20) -> DataFrame:
-    """Columns ``doc_id, n_words, n_removed, text`` with repeated passages removed from ``text``.
+    """The rows of ``docs`` with repeated passages removed from ``text``, and ``n_words, n_removed``.
 
     A word goes if a window of ``width`` words covers it whose words also start earlier: in a
     document of smaller ``doc_id``, or further up in the same one. Windows are judged on the texts
     as given. A text that loses words has the others joined by one space; any other stays as it is,
     NULL included. Rows that repeat a ``doc_id`` count as one document, so they don't remove each
-    other; rows without a ``doc_id`` are left out. ``part_bytes`` is the text whose windows one task compares at a time.
+    other; rows without a ``doc_id`` are left out. Other columns pass through, but for earlier
+    ones named ``n_words`` or ``n_removed``. ``part_bytes`` is the text whose windows one task
+    compares at a time.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     parts = pieces(texts, part_bytes)
@@ -151,7 +155,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, part_bytes: int = 6 << 20)
     removed = sent.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(lambda b: _later(b, parts), "part int, docs binary, starts binary")
 
     bucket = F.expr(f"cast(pmod(doc_id, 2147483647) * 48271 % 2147483647 % {parts} as int)")
-    return (
-        texts.withColumn("part", bucket).groupBy("part").cogroup(removed.groupBy("part"))
-        .applyInArrow(lambda a, b: _cut(a, b, width), "doc_id long, n_words long, n_removed long, text string")
-    )
+    rest = F.struct(*(c for c in docs.columns if c not in ("text", "n_words", "n_removed")))
+    whole = docs.where("doc_id is not null").select(bucket.alias("part"), "text", rest.alias("rest"))
+    result = StructType().add(whole.schema["rest"]).add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
+    cut = whole.groupBy("part").cogroup(removed.groupBy("part")).applyInArrow(lambda a, b: _cut(a, b, width), result)
+    return cut.select("rest.*", "text", "n_words", "n_removed")
