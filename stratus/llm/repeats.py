@@ -47,6 +47,10 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, parts: int) -> Itera
         ranked = hashes[order]
         again = np.zeros(len(places), bool)
         again[order[1:]] = ranked[1:] == ranked[:-1]
+        later = np.flatnonzero(again)
+        first = order[np.searchsorted(ranked, hashes[later])]
+        row, first_row = (np.searchsorted(begins, places[w], side="right") - 1 for w in (later, first))
+        again[later[(docs[row] == docs[first_row]) & (places[later] - begins[row] == places[first] - begins[first_row])]] = False
         part = _parts(hashes, parts)
         order = np.lexsort((again, part)) if again.any() else np.argsort(part, kind="stable")
         cuts, fresh = _cuts(part[order], parts), ~again[order]
@@ -87,8 +91,8 @@ def _later(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         shared[:-1] |= same
         shared = order[shared & ~gone[order]]
         shared = shared[np.lexsort((starts[shared], docs[shared], hashes[shared]))]
-        repeated = hashes[shared][1:] == hashes[shared][:-1]
-        gone[shared[1:][repeated]] = True
+        first = shared[np.searchsorted(hashes[shared], hashes[shared])]
+        gone[shared[(docs[shared] != docs[first]) | (starts[shared] != starts[first])]] = True
         docs, starts = docs[gone], starts[gone]
         bucket = _bucket(docs, buckets)
         order = np.lexsort((starts, docs, bucket))

@@ -48,6 +48,17 @@ def test_repeats_of_an_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_passages_keep_other_columns_and_repeated_rows(spark):
+    passage = "one two three four five"
+    docs = spark.createDataFrame(
+        [(1, "a", passage, 7, 10), (2, None, f"new {passage}", 7, 20), (2, None, f"new {passage}", 7, 20), (None, "b", passage, 7, 30)],
+        "doc_id long, rest string, text string, n_words int, part int",
+    )
+    got = repeats.remove_repeats(docs, 5)
+    assert got.columns == ["doc_id", "rest", "part", "text", "n_words", "n_removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 10, passage, 5, 0), (2, None, 20, "new", 6, 5), (2, None, 20, "new", 6, 5)]
+
+
 def test_mix_meets_targets_and_is_repeatable(spark):
     rng = random.Random(1)
     rows = [(i, s, " ".join("w" * rng.randint(1, 40))) for i, s in enumerate(["b"] * 900 + ["a"] * 30 + [None] * 200 + ["é"] * 100)]
