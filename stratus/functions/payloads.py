@@ -67,22 +67,6 @@ def defect(doc: Column) -> Column:
     )
 
 
-def flatten_defect(doc: Column) -> Column:
-    """Like :func:`defect` but without the date test: what flattening itself cannot do."""
-    time = daily_array(doc, "time", "string")
-    n = F.size(time)
-    short = None
-    for m in PAYLOAD_MEASURES:
-        arr = daily_array(doc, m)
-        cond = arr.isNull() | (F.size(arr) < n)
-        short = cond if short is None else (short | cond)
-    return (
-        F.when(as_object(doc).isNull(), F.lit(NOT_JSON))
-        .when(time.isNull(), F.lit(NO_DAILY))
-        .when((n > 0) & short, F.lit(SHORT_ARRAY))
-    )
-
-
 def tag_city(body: Column | str, name: Column | str) -> Column:
     """JSON text of the object with top-level ``city_name`` set to ``name``.
 

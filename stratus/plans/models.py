@@ -9,7 +9,6 @@ micro-batch. The SQL constants beside them state the same models for DuckDB over
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stratus import settings
 from stratus.functions.columns import (
@@ -65,13 +64,6 @@ def monthly_city_summary(enriched: DataFrame, extra: dict[str, Column] | None =
     return enriched.groupBy(*MART_KEYS).agg(*aggs).select(*MART_COLUMNS, *extra)
 
 
-def build_models(silver: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staging, enriched and mart over one silver history."""
-    staging = stage_observations(silver)
-    enriched = enrich_observations(staging)
-    return staging, enriched, monthly_city_summary(enriched)
-
-
 def mart_from_silver(silver: DataFrame) -> DataFrame:
     return monthly_city_summary(enrich_observations(stage_observations(silver)))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from stratus import settings
 from stratus.functions.payloads import parse, typed_document
 from stratus.schemas import MEASURES, SILVER, SILVER_COLUMNS
 
@@ -145,10 +144,3 @@ def publish_view(spark: SparkSession, layer: str, name: str, sql: str) -> None:
 
 def qualified(layer: str, name: str) -> str:
     return f"`{layer}`.`{name}`"
-
-
-DEFAULT_VIEWS = {
-    "staging": (settings.STAGING_LAYER, settings.STAGING_VIEW),
-    "enriched": (settings.INTERMEDIATE_LAYER, settings.ENRICHED_VIEW),
-    "mart": (settings.MART_LAYER, settings.MART_TABLE),
-}
