@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-sized blocks.
 
-The corpus is dealt into shards by a seeded hash. Blocks of equally many words go, one by one, to
-the shard of a source with the highest quotient (its target over 1, 3, 5, ...), which gives every
-shard a whole number of blocks. A shard's blocks are then taken in a seeded order of its documents.
+Blocks of equally many words go, one by one, to the source with the highest quotient (its target
+over 1, 3, 5, ...). A source that may be repeated no further gets all its words that often, without
+rounding. What a source gets is taken in a seeded order of its documents: whole passes over it, then
+the beginning of one more. The order goes shard by shard, so that no task needs a whole source.
 """
 
 from __future__ import annotations
@@ -51,29 +52,33 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int
     ``size`` counts words. Sources in code-point order, NULL last, take ``weights`` in turn.
     ``taken`` is how many words of the document the mix takes, repeats counted: at most
     ``most_repeats`` times its size, and none where the text is NULL, empty or blank. Equal input
-    gives an equal mix, however it is partitioned. The driver sees one row per source and shard,
-    with at most 4096 shards.
+    gives an equal mix, however it is partitioned. There are at least ``blocks`` blocks, and more
+    where a source's target would be under 64 of them. The driver sees one row per source.
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     shards = min(4096, sized.count() // shard_rows + 1)
     sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
-    rows = sized.groupBy("source", "shard").agg(F.sum("size").alias("words")).collect()
-    rows.sort(key=lambda r: (r.source is None, r.source or "", r.shard))
-    sources = list(dict.fromkeys(r.source for r in rows))
-    sizes = {s: sum(r.words for r in rows if r.source == s) for s in sources}
-    total = sum(sizes.values())
-    aims = dict(zip(sources, targets(list(sizes.values()), [weights[i % len(weights)] for i in range(len(sources))], total, most_repeats), strict=True))
-    block = max(1, total // max(blocks, 64 * len(rows)))
-    votes = [aims[r.source] * r.words / max(1, sizes[r.source]) for r in rows]
-    given = apportion(votes, [most_repeats * r.words // block for r in rows], round(total / block))
+    summed = sized.groupBy("source", "shard").agg(F.sum("size").alias("words"))
+    rows = summed.groupBy("source").agg(F.sum("words").alias("words")).collect()
+    rows.sort(key=lambda r: (r.source is None, r.source or ""))
+    sizes = [r.words for r in rows]
+    aims = targets(sizes, [weights[i % len(weights)] for i in range(len(rows))], sum(sizes), most_repeats)
+    most = [most_repeats * n for n in sizes]
+    votes = [0.0 if aim >= m else aim for aim, m in zip(aims, most, strict=True)]
+    block = max(1, int(min(sum(sizes) / blocks, min((v for v in votes if v > 0), default=0) / 64)))
+    given = apportion(votes, [-(-m // block) for m in most], round(sum(votes) / block))
+    quotas = [min(m, n * block) if v > 0 else m if aim > 0 else 0 for m, n, v, aim in zip(most, given, votes, aims, strict=True)]
     plan = docs.sparkSession.createDataFrame(
-        [(r.source, r.shard, r.words, sizes[r.source], aims[r.source], n * block) for r, n in zip(rows, given, strict=True)],
-        "of_source string, of_shard long, words long, source_size long, target double, quota long",
+        [(r.source, r.words, aim, quota) for r, aim, quota in zip(rows, aims, quotas, strict=True)],
+        "of_source string, source_size long, target double, quota long",
     )
+    earlier = F.sum("words").over(Window.partitionBy("source").orderBy("shard")) - F.col("words")
+    starts = summed.select(F.col("source").alias("in_source"), F.col("shard").alias("in_shard"), earlier.alias("start"))
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", F.lit("order")), "doc_id", "size")
     laid = sized.withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    joined = laid.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    rest = F.greatest(F.lit(0), F.least(F.col("size"), F.expr("quota % greatest(words, 1)") - F.col("before")))
-    taken = F.expr("quota div greatest(words, 1)") * F.col("size") + rest
+    placed = laid.join(starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard")))
+    joined = placed.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    rest = F.greatest(F.lit(0), F.least(F.col("size"), F.expr("quota % greatest(source_size, 1) - start - before")))
+    taken = F.expr("quota div greatest(source_size, 1)") * F.col("size") + rest
     return joined.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))

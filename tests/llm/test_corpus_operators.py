@@ -75,6 +75,15 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_keep_all_their_words_over_many_shards(spark):
+    rows = [(i, "large" if i % 2 else "larger", "w " * 2000) for i in range(800)] + [(1000 + i, "small", "a b") for i in range(12)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), shard_rows=100).collect()
+    assert [r.taken for r in got if r.source == "small"] == [6] * 12
+    for source in ("large", "larger"):
+        mine = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 20
+
+
 def test_targets_reshare_the_excess():
     assert mixing.targets([10, 100, 100], [5, 2, 1], 210, 3) == [30.0, 120.0, 60.0]
     assert mixing.apportion([53, 24, 23], [10, 10, 10], 7) == [3, 2, 2]
