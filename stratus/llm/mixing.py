@@ -31,9 +31,17 @@ def targets(sizes: Sequence[int], weights: Sequence[float], total: float, most_r
 
 
 def apportion(votes: Sequence[float], most: Sequence[int], seats: int) -> list[int]:
-    """Give ``seats`` to the highest quotients votes / (1, 3, 5, ...); none gets above its ``most``."""
+    """Give ``seats`` to the highest quotients votes / (1, 3, 5, ...); none gets above its ``most``.
+
+    Quotients so high that there are seats for all of them are counted at once; only the last seats,
+    about as many as there are votes, are handed out one by one.
+    """
     given = [0] * len(votes)
-    queue = [(-v, i) for i, v in enumerate(votes) if v > 0 and most[i] > 0]
+    if 2 * seats > len(votes) and sum(votes) > 0:
+        high = sum(votes) / (2 * seats - len(votes))
+        given = [min(m, int((v / high + 1) / 2)) for v, m in zip(votes, most, strict=True)]
+        seats -= sum(given)
+    queue = [(-v / (2 * given[i] + 1), i) for i, v in enumerate(votes) if v > 0 and given[i] < most[i]]
     heapq.heapify(queue)
     while seats > 0 and queue:
         i = queue[0][1]

@@ -90,6 +90,23 @@ def test_targets_reshare_the_excess():
     assert mixing.apportion([5, 1], [1, 9], 4) == [1, 3]
 
 
+def test_many_seats_are_apportioned_at_once():
+    rng = random.Random(5)
+    for _ in range(200):
+        votes = [rng.choice([0, rng.random(), rng.random() * 50]) for _ in range(rng.randint(1, 9))]
+        most, seats = [rng.randint(0, 40) for _ in votes], rng.randint(0, 150)
+        quotients = sorted((-v / (2 * k + 1), i) for i, v in enumerate(votes) if v > 0 for k in range(most[i]))
+        assert mixing.apportion(votes, most, seats) == [sum(j == i for _, j in quotients[:seats]) for i in range(len(votes))]
+    assert mixing.apportion([3.0, 1.0], [10**13] * 2, 4 * 10**12) == [3 * 10**12, 10**12]
+
+
+def test_one_row_per_source_reaches_the_driver(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(mixing, "apportion", lambda votes, most, seats, f=mixing.apportion: seen.append(len(votes)) or f(votes, most, seats))
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "some words") for i in range(200)], "doc_id long, source string, text string")
+    assert mixing.mix(docs, shard_rows=10).count() == 200 and seen == [2]
+
+
 def test_word_counts(spark):
     docs = spark.createDataFrame([(t,) for t in ODD], "text string")
     assert [r[0] for r in docs.select(word_count(docs.text)).collect()] == [0, 0, 0, 3, 1, 1, 3]
