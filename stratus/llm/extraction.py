@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|iframe|textarea|svg|math|object|select)\b(?:[^>]*/>|.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z))"
+    r"|<(?P<raw>script|style|title|noscript|iframe|textarea)(?![^\s/>])(?:[^>]*/>|.*?(?:</(?P=raw)(?![^\s/>])[^>]*(?:>|\Z)|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -30,8 +30,16 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _STATE = re.compile(r"\b(?:has|with|no|is)[-_]\S+")
 
 #: Elements inside a line of text; every other element begins and ends a block.
-_INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark object q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+    " math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup"
+    " msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is no part of the page's text: drawings, choices of a form and templates.
+_ASIDE = frozenset("svg select template".split())
+#: What can't stand in a drawing or among choices: where it begins, they have ended without an end tag.
+_ENDS_ASIDE = frozenset("p div h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure section article main header footer nav aside form".split())
 #: An element that ends when one of these begins inside it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -74,12 +82,13 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     text: list[str] = []
     linked = at = elements = 0
+    aside = 0  # where in the stack an element of _ASIDE is open, else 0
 
     def flush() -> None:
         nonlocal linked
         words = "".join(text).split()
         if words:
-            tag, container, content, boilerplate = next(e for e in reversed(stack) if e[0] not in _INLINE)
+            tag, container, content, boilerplate = next(e for e in reversed(stack[: aside or None]) if e[0] not in _INLINE)
             joined = " ".join(words)
             odds = _PER_WORD * min(len(words), _MOST_WORDS) + _LINKED * min(1.0, linked / len(joined))
             odds += _PROSE * (tag in _PROSE_TAGS) + _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate
@@ -89,7 +98,7 @@ def blocks(html: str) -> list[Block]:
 
     def say(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not aside:
             said = unescape(raw) if "&" in raw else raw
             text.append(said)
             if any(e[0] == "a" for e in stack[-4:]):
@@ -101,6 +110,25 @@ def blocks(html: str) -> list[Block]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
+        if aside and (m["end"] or tag in _ENDS_ASIDE):
+            names = [e[0] for e in stack]
+            if m["end"]:
+                over = tag not in names[aside:] and tag in names[:aside]
+            else:
+                over = "template" not in names[aside:] and "foreignobject" not in names[aside:]
+            if over:
+                del stack[aside:]
+                aside = 0
+            elif m["end"]:
+                if tag in names[aside:]:
+                    del stack[len(names) - 1 - names[::-1].index(tag) :]
+                    aside = aside if len(stack) > aside else 0
+                continue
+        if not m["end"] and (aside or tag in _ASIDE):
+            if tag not in _VOID and not m["attributes"].endswith("/"):
+                aside = aside or len(stack)
+                stack.append((tag, *stack[-1][1:]))
+            continue
         if tag in _VOID:
             if tag == "br" or tag == "hr":
                 text.append("\n")

@@ -39,6 +39,10 @@ PAGES = [
     ("<body class='has-sidebar'><div id=nav><a href=1>One</a> <a href=2>Two</a></div><div><h2>Plain page</h2><p>No article\n element.</p>short<p>The end.</p></div>"
      "<form><p>Sign up now</p></form><script>var t='<p>x</p>'</script>", "Plain page No article element. short The end."),
     ("plain text only", "plain text only"), ("<p>cut off<p", "cut off"), ("a < b and c > d", "a < b and c > d"), ("<!-- open", ""), ("", ""), (None, ""),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><object data=f><p>A film of it.</p></object><p>A m<svg class=i><title>Icon</title><path d=z /><text>no</text></svg>ark"
+     " <svg/>and <select><option>one<option>two</select>more.</p><template><p>no</p></template></article>", "So x=2 holds. A film of it. A mark and more."),
+    *((f"<article><p>First.</p><div>Here <{tag}>no</div><p>Second.</p>{tail}<p>Third.</p></article>", "First. Here Second. Third.") for tag in ("svg", "select", "template") for tail in ("", "<svg>", "<select><option>no")),
+    *((f"<article><p>First.</p><{tag}><p>Second.</p></article><p>", "First. Second.") for tag in ("svg", "math", "object", "select")),
     ("<article>" + "<p>word</p>" * 3000, " ".join(["word"] * 3000)),
 ]
 
