@@ -3,7 +3,8 @@
 Each predicted word is dealt out by the word before it, so everything a prediction needs, up to
 the two words before, meets in one shard. A shard builds a trie from what is to be learned and
 scores every prediction with it. Levels of the trie are Elias-Fano coded lists in one memory-mapped
-file. A word is stored as its place among the successors of the word before, which keeps trigrams
+file. Words too frequent for one shard are spread over several; what follows them is counted there
+and added up over all shards before predictions fall back to it. A word is stored as its place among the successors of the word before, which keeps trigrams
 small, and probabilities are quantised to 16 bits. Predictions of pairs never learned fall back to
 word frequencies, which are counted first.
 """
@@ -75,15 +76,18 @@ def _quantised(log_probability: np.ndarray) -> np.ndarray:
     return np.clip(np.round(-log_probability / _STEP), 0, 65535).astype(np.uint16)
 
 
-def _discount(counts: np.ndarray) -> float:
+def _discount(once: int, twice: int) -> float:
     """How much of a count goes to what was never seen, from how many occur once and twice."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
     return float(min(0.95, max(0.1, once / max(1, once + 2 * twice))))
 
 
-def _level(counts: np.ndarray, parents: np.ndarray, size: int, file) -> tuple[np.ndarray, np.ndarray]:
-    """Quantised log probabilities of counted successors, and what is left to others by parent."""
-    totals, distinct, discount = np.bincount(parents, counts, size), np.bincount(parents, minlength=size), _discount(counts)
+def _level(counts: np.ndarray, parents: np.ndarray, size: int, file, whole: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """Quantised log probabilities of counted successors, and what is left to others by parent.
+
+    The discount is taken from the ``whole`` counts.
+    """
+    discount = _discount((counts[whole] == 1).sum(), (counts[whole] == 2).sum())
+    totals, distinct = np.bincount(parents, counts, size), np.bincount(parents, minlength=size)
     left = np.where(totals > 0, np.log10(np.maximum(discount * distinct, 1e-9) / np.maximum(totals, 1)), 0)
     return _mapped(_quantised(np.log10((counts - discount) / totals[parents])), file), _mapped(_quantised(left), file)
 
@@ -95,15 +99,22 @@ def _found(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Trie:
-    """Trigrams ``before, context, word`` of numbers below ``size``, stored by context."""
+    """Trigrams ``before, context, word`` of numbers, stored by context.
+
+    ``spread`` tells for each number whether it is a context that other shards hold parts of.
+    ``parts`` are the pairs counted here after such contexts: contexts, words and counts.
+    """
 
-    def __init__(self, before: np.ndarray, context: np.ndarray, word: np.ndarray, size: int, file) -> None:
-        self.size = size = np.int64(size)
+    def __init__(self, before: np.ndarray, context: np.ndarray, word: np.ndarray, spread: np.ndarray, file) -> None:
+        self.size, self.spread = np.int64(len(spread)), spread
+        size = self.size
         pairs, counts = np.unique(context * size + word, return_counts=True)
         parents = pairs // size
         starts = np.searchsorted(parents, np.arange(size + 1))
         self.pairs, self.starts = MonotoneList(pairs, file), MonotoneList(starts, file)
-        self.pair_odds, self.pair_left = _level(counts, parents, size, file)
+        part = spread[parents]
+        self.parts = parents[part], pairs[part] % size, counts[part]
+        self.pair_odds, self.pair_left = _level(counts, parents, size, file, ~part)
         contexts = np.unique(context * size + before)
         widths = np.diff(starts)[contexts // size]
         bases = np.cumsum(widths) - widths
@@ -113,20 +124,29 @@ class Trie:
         self.triples = MonotoneList(triples, file)
         self.triple_odds, self.triple_left = _level(counts, np.searchsorted(bases, triples, side="right") - 1, len(contexts), file)
 
-    def score(self, before: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each word after the two before it, and whether the pair is known.
+    def score(self, before: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log probability of each word after the two before it, and what it still lacks.
 
-        Where it isn't, the result is the weight with which the word's own frequency counts.
+        That is the word's own frequency where the pair is unknown, or the pair's probability where
+        only all shards together know it; the result is then the weight with which these count.
         """
-        pair, known = _found(self.pairs.values(), context * self.size + word)
-        at, follows = _found(self.contexts.values(), context * self.size + before)
-        steps = np.where(known, self.pair_odds[pair] if len(self.pair_odds) else 0, self.pair_left[context]).astype(np.int64)
-        if len(self.triple_odds):
-            place = pair - self.starts.values()[context]
-            triple, whole = _found(self.triples.values(), self.bases.values()[at] + place)
-            whole &= known & follows
-            steps = np.where(whole, self.triple_odds[triple], steps + np.where(follows, self.triple_left[at], 0))
-        return steps * -_STEP, known
+        pairs, starts, contexts, bases, triples = (c.values() for c in (self.pairs, self.starts, self.contexts, self.bases, self.triples))
+        logs, lacks_word, lacks_pair = np.empty(len(word)), np.empty(len(word), bool), self.spread[context]
+        for i in range(0, len(word), 1 << 17):  # a slice at a time, to save memory
+            now = slice(i, i + (1 << 17))
+            of = context[now]
+            pair, known = _found(pairs, of * self.size + word[now])
+            at, follows = _found(contexts, of * self.size + before[now])
+            steps = np.where(known, self.pair_odds[pair] if len(self.pair_odds) else 0, self.pair_left[of]).astype(np.int64)
+            steps[lacks_pair[now]] = 0
+            lacks_word[now] = ~known & ~lacks_pair[now]
+            if len(self.triple_odds):
+                triple, whole = _found(triples, bases[at] + pair - starts[of])
+                whole &= known & follows
+                steps = np.where(whole, self.triple_odds[triple], steps + np.where(follows, self.triple_left[at], 0))
+                lacks_pair[now] &= ~whole
+            logs[now] = steps * -_STEP
+        return logs, lacks_word, lacks_pair
 
 
 def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -246,10 +266,19 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, frequent: FrequentWords
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 7, strict=True)], ["part", "ids", "learns", "words", "before", "context", "word", "sizes"])
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_SCORED = "doc_id long, context long, word long, score double, times long"
+
+
+def _scored(size: int, **columns: np.ndarray) -> pa.RecordBatch:
+    kinds = {"doc_id": pa.int64(), "context": pa.int64(), "word": pa.int64(), "score": pa.float64(), "times": pa.int64()}
+    return pa.record_batch([pa.array(columns[c]).cast(kind) if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()], list(kinds))
+
+
+def _score(batches: Iterator[pa.RecordBatch], frequent: FrequentWords) -> Iterator[pa.RecordBatch]:
     """Learn and score the predictions of each part.
 
-    Rows without a ``word`` sum the scores of a text; the others name a word still to be scored.
+    Rows with ``times`` count a pair that follows a frequent word. Rows with a ``score`` sum those of
+    a text. The others name a word of a text still to be scored, after its context if that is given.
     """
     for rows in _by_part(batches):
         dictionaries = [_expand(d, np.uint64) for d in rows["words"]]
@@ -260,18 +289,25 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = np.repeat(np.arange(len(ids), dtype=np.int32), _joined(rows["sizes"], np.uint32))
         order = np.argsort(three[1] * np.int64(len(words)) + three[2])  # neighbours in the trie are looked up one after another
         three, text = [c[order] for c in three], text[order]
+        del dictionaries, number, order
         opening = words[three[0]] == NOTHING
         learned = _joined(rows["learns"], np.uint8).astype(bool)[text] & ~opening
         with tempfile.TemporaryFile() as file:
-            trie = Trie(*(c[learned] for c in three), len(words), file)
-            logs, known = trie.score(*three)
-        logs[opening], known[opening] = 0, False
+            trie = Trie(*(c[learned] for c in three), _found(frequent.words, words)[1], file)
+            logs, lacks_word, lacks_pair = trie.score(*three)
+        logs[opening], lacks_word[opening], lacks_pair[opening] = 0, True, False
         total, some = np.bincount(text, logs, len(ids)), np.bincount(text, minlength=len(ids)) > 0
-        yield pa.record_batch([pa.array(ids[some]), pa.nulls(int(some.sum()), pa.int64()), pa.array(total[some])], ["doc_id", "word", "score"])
-        left = np.flatnonzero(~known)
-        for i in range(0, len(left), 1 << 20):
-            at = left[i : i + (1 << 20)]
-            yield pa.record_batch([pa.array(ids[text[at]]), pa.array(words[three[2][at]].view(np.int64)), pa.array(np.zeros(len(at)))], ["doc_id", "word", "score"])
+        yield _scored(int(some.sum()), doc_id=ids[some], score=total[some])
+        numbers = words.view(np.int64)
+        for i in range(0, len(trie.parts[0]), 1 << 20):
+            context, word, times = (c[i : i + (1 << 20)] for c in trie.parts)
+            yield _scored(len(times), context=numbers[context], word=numbers[word], times=times)
+        for lacks in (lacks_word, lacks_pair):
+            left = np.flatnonzero(lacks)
+            for i in range(0, len(left), 1 << 20):
+                at = left[i : i + (1 << 20)]
+                after = {"context": numbers[three[1][at]]} if lacks is lacks_pair else {}
+                yield _scored(len(at), doc_id=ids[text[at]], word=numbers[three[2][at]], **after)
 
 
 def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFrame:
@@ -284,7 +320,7 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFr
     a context add up to at most one. NULL and empty texts are one end token; rows that repeat a
     ``doc_id`` are scored together, and rows without one are left out. All counts cover all rows.
 
-    ``part_bytes`` is the text whose predictions one shard holds. The driver gets two totals and
+    ``part_bytes`` is the text whose predictions one shard holds. The driver gets four totals and
     the words of more than a quarter of a shard's tokens, at most 65,536.
     """
     spark = docs.sparkSession
@@ -304,11 +340,21 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFr
     frequent = FrequentWords(many["word"].to_numpy(np.int64).view(np.uint64), (many["learned"].to_numpy(np.int64) // most + 1).astype(np.uint64))
 
     dealt = texts.mapInArrow(lambda b: _deal(b, parts, frequent), _PREDICTED).repartitionById(parts, F.col("part"))
-    dealt.mapInArrow(_score, "doc_id long, word long, score double").write.parquet(f"{work}/scores")
+    dealt.mapInArrow(lambda b: _score(b, frequent), _SCORED).write.parquet(f"{work}/scores")
     scored = spark.read.parquet(f"{work}/scores")
-    left = scored.where("word is not null").join(words, "word").select("doc_id", (F.log10(F.col("learned") + SMOOTHING) - space).alias("score"))
+    scored.where("times is not null").groupBy("context", "word").agg(F.sum("times").alias("times")).write.parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    discount = _discount(*pairs.agg(F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first())
+    contexts = pairs.groupBy("context").agg(F.sum("times").alias("total"), F.count("*").alias("distinct"))
+    asked = scored.where("doc_id is not null and context is not null").select("doc_id", "context", "word")
+    share = F.coalesce(F.col("times") - discount, F.col("distinct") * discount) / F.col("total")
+    answered = asked.join(pairs, ["context", "word"], "left").join(F.broadcast(contexts), "context")
+    answered.select("doc_id", F.when(F.col("times").isNull(), F.col("word")).alias("word"), F.log10(share).alias("score")).write.parquet(f"{work}/answers")
+    answers = spark.read.parquet(f"{work}/answers")
+    lacking = scored.where("doc_id is not null and context is null and word is not null").select("doc_id", "word")
+    left = lacking.union(answers.where("word is not null").select("doc_id", "word")).join(words, "word").select("doc_id", (F.log10(F.col("learned") + SMOOTHING) - space).alias("score"))
     known = sums.groupBy("doc_id").agg(F.sum("learned").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("logs").alias("logs"))
-    found = scored.where("word is null").select("doc_id", "score").union(left).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    found = scored.where("score is not null").select("doc_id", "score").union(answers.select("doc_id", "score")).union(left).groupBy("doc_id").agg(F.sum("score").alias("score"))
     return known.join(found, "doc_id").select(
         "doc_id", "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * space).alias("base_score"), "score",

@@ -111,3 +111,14 @@ def test_language_model_scores(spark, part_bytes):
     held = [got[i] for i in range(0, 150, 5)]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert language_model.score(docs.limit(0), F.col("taught")).count() == 0
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100])
+def test_pairs_after_a_frequent_word_count_all_texts(spark, part_bytes):
+    rows = [(5 * j + k, f"b{j} hot w{j}", True) for j in range(40) for k in range(5)] + [(1000 + j, f"q{j} hot w{j}", False) for j in range(40)]
+    docs = spark.createDataFrame([*rows, (2000, "q hot new", False)], "doc_id long, text string, taught boolean")
+    got = {r.doc_id: r.score for r in language_model.score(docs, F.col("taught"), part_bytes).collect()}
+    alone = lambda times: math.log10((times + 0.1) / (800 + 0.1 * 83))
+    for j in range(40):
+        assert got[1000 + j] == pytest.approx(alone(0) + alone(200) + math.log10(4.9 / 200) + math.log10(4.9 / 5), abs=0.001)
+    assert got[2000] == pytest.approx(alone(0) + alone(200) + math.log10(0.1 * 40 / 200) + alone(0) + alone(200), abs=0.001)
