@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import decontamination, extraction, language_id, language_model, mixing, neighbours, quality, repeats, simhash
+from stratus.llm import decontamination, extraction, fill_in_middle, language_id, language_model, lexical_search
+from stratus.llm import mixing, neighbours, quality, repeats, sentence_pieces, simhash
 from stratus.llm.text import fold
 from stratus.settings import checkpoint_root
 
@@ -72,3 +75,30 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     scored = language_model.score(read(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text read back from them."""
+    model = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.with_token_ids(read(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    decoded = sentence_pieces.with_decoded_text(encoded.drop("text"), model)
+    return decoded.select(
+        "doc_id", sentence_pieces.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, and that the text can be restored."""
+    done = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return done.select(
+        "doc_id", F.col("fim_units").alias("n"), F.col("fim_form").alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("fim_text", "fim_form"), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return lexical_search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
