@@ -2,10 +2,15 @@
 
 Scores follow BM25 in whole numbers: a query is a vector of term counts, a document a vector of what
 each of its terms adds to a score, and the score is their inner product. Documents are grouped into
-balls, each inside a larger one. By the Cauchy-Schwarz inequality no document of a ball scores more
-than the ball's centre plus the query's length times the radius, so a search opens the balls from the
-most promising one down and stops at the first that can't reach the ranking any more. Bounds are
-rounded up, and documents are scored in integers: the ranking is exact.
+balls, each inside a larger one. No document of a ball scores more than the ball's centre plus what
+its radius allows, so a search opens the balls from the most promising one down and stops at the
+first that can't reach the ranking any more. Bounds are rounded up, and documents are scored in
+integers: the ranking is exact.
+
+A ball has two kinds of radius. The usual one, over all terms at once, bounds scores by the
+Cauchy-Schwarz inequality; it is tight for groups of like documents, but most of the distance between
+two texts lies in terms that a query doesn't ask for. So a ball also keeps a radius per term: how far
+any of its documents lies above the centre there. The lower of both bounds counts.
 """
 
 from __future__ import annotations
@@ -116,7 +121,7 @@ class BallTree:
     With very many dimensions halving ends earlier, so that centres don't take more than ``most_cells``.
     """
 
-    def __init__(self, vectors: Vectors, dimensions: int, leaf: int = 64, most_cells: int = 1 << 22) -> None:
+    def __init__(self, vectors: Vectors, dimensions: int, leaf: int = 16, most_cells: int = 1 << 22) -> None:
         halvings = np.log2(max(1, min(len(vectors.ids) / leaf, most_cells / dimensions)))
         self.depth = int(np.ceil(halvings))
         edges = np.array([0, len(vectors.ids)])
@@ -147,11 +152,19 @@ class BallTree:
                 edges = np.sort(np.r_[edges, edges[:-1] + sizes // 2])
         self.vectors, self.edges = vectors, edges
         self.centres, self.radii = np.concatenate(centres), np.concatenate(radii)
+        # A vector lacks most terms, so its distance above the centre is at least minus the centre there.
+        above = [-centres[-1]]
+        np.maximum.at(above[0].reshape(-1), places, values - centre[places])
+        for inner, outer in zip(centres[:0:-1], centres[-2::-1]):
+            above.insert(0, (above[0] + inner).reshape(len(outer), 2, dimensions).max(1) - outer)
+        self.term_radii = np.concatenate(above)
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The most that any vector of each ball (column) can score for each query (row)."""
         lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
-        return (queries @ self.centres.T + lengths[:, None] * self.radii) * (1 + _MARGIN) + 1
+        reach = np.minimum(lengths[:, None] * self.radii, queries @ self.term_radii.T)
+        middle = queries @ self.centres.T
+        return middle + reach + _MARGIN * (middle + np.abs(reach)) + 1
 
     def search(self, query: np.ndarray, bounds: np.ndarray, best: Ranking) -> None:
         """Put into ``best`` every vector that belongs there, opening balls best first."""
@@ -194,7 +207,7 @@ def _search(counted: DataFrame, queries: list[tuple[int, np.ndarray, np.ndarray]
     """The ``k`` best documents of each task for each query; the ranking so far prunes later trees."""
     dimensions = len(weights.of_terms)
 
-    def trees(batches: Iterator[pa.RecordBatch], most_values: int = 1 << 20) -> Iterator[BallTree]:
+    def trees(batches: Iterator[pa.RecordBatch], most_values: int = 1 << 19) -> Iterator[BallTree]:
         for batch in batches:
             batch = batch.filter(pc.greater(pc.list_value_length(batch.column("terms")), 0))
             sizes = np.asarray(pc.list_value_length(batch.column("terms")), np.int64)
