@@ -1,11 +1,14 @@
 """JSON payload expressions: parse a response body, judge it, tag it.
 
-Parsing uses Spark's VARIANT type (``try_parse_json``/``try_variant_get``), so a body is
-parsed once in the JVM and every field is read from the binary form; nothing runs in Python.
+Parsing uses Spark's VARIANT type (``try_parse_json``/``try_variant_get``), so every field is read
+from the binary form in the JVM; nothing runs in Python. An expression over a parsed body repeats the
+parsing for each field it reads, unless the body is parsed inside :func:`with_parsed`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +20,24 @@ NOT_JSON, NO_DAILY, SHORT_ARRAY, BAD_DATE = "not_json", "no_daily", "short_array
 DEFECT_REASONS = [NOT_JSON, NO_DAILY, SHORT_ARRAY, BAD_DATE]
 
 
+_END = "end of document"
+
+
+def with_parsed(value: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` applied to a value that is computed once, however often ``read`` uses it."""
+    return F.element_at(F.transform(F.array(value), read), 1)
+
+
 def parse(body: Column | str) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """VARIANT of a JSON text, NULL when the text is not one valid JSON value from end to end.
+
+    Spark's parser stops after the first value and ignores what follows, such as the rest of a
+    second document. So the text is parsed as the first of two elements, and the second must be there.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))
+    return with_parsed(both, whole)
 
 
 def as_object(doc: Column) -> Column:
@@ -67,17 +85,22 @@ def defect(doc: Column) -> Column:
     )
 
 
+def judged_document(body: Column | str) -> Column:
+    """One struct per body: ``reason`` (see :func:`defect`) and the typed bronze columns."""
+    return with_parsed(parse(body), lambda doc: F.struct(defect(doc).alias("reason"), *typed_document(doc)))
+
+
 def tag_city(body: Column | str, name: Column | str) -> Column:
     """JSON text of the object with top-level ``city_name`` set to ``name``.
 
     Every other field is kept with its value; an earlier ``city_name`` is replaced.
     NULL when the body is not a JSON object.
     """
-    fields = as_object(parse(body))
     name_col = F.col(name) if isinstance(name, str) else name
     name_value = F.try_variant_get(F.try_parse_json(F.to_json(F.struct(name_col.alias("v")))), "$.v", "variant")
-    tagged = F.map_concat(
-        F.map_filter(fields, lambda k, _: k != F.lit("city_name")),
-        F.create_map(F.lit("city_name"), name_value),
-    )
-    return F.when(fields.isNotNull(), F.to_json(tagged))
+
+    def tagged(fields: Column) -> Column:
+        others = F.map_filter(fields, lambda k, _: k != F.lit("city_name"))
+        return F.when(fields.isNotNull(), F.map_concat(others, F.create_map(F.lit("city_name"), name_value)))
+
+    return F.to_json(with_parsed(as_object(parse(body)), tagged))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus import settings
 from stratus.functions.columns import dated_key, json_leaf, plain_number, slug, utc_date
-from stratus.functions.payloads import as_object, city_tag, defect, parse, tag_city, typed_document
+from stratus.functions.payloads import as_object, city_tag, defect, judged_document, parse, tag_city, typed_document, with_parsed
 from stratus.operators.flatten import flatten_series
 from stratus.schemas import SILVER_COLUMNS
 
@@ -23,11 +23,14 @@ def in_scope(run_date: Column) -> Column:
     return (F.col("added_on") <= run_date) & (F.col("retired_on").isNull() | (F.col("retired_on") >= run_date))
 
 
-def request_urls(locations: DataFrame, template: str = settings.FORECAST_URL_TEMPLATE) -> DataFrame:
-    """One request URL per location; coordinates in their shortest round-trip decimal form."""
+def request_urls(locations: DataFrame, template: str = settings.FORECAST_URL_TEMPLATE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One request URL per location; coordinates in their shortest round-trip decimal form.
+
+    Other columns of ``locations`` named in ``keep`` stay too.
+    """
     lat_text, lon_text = plain_number("lat"), plain_number("lon")
     url = F.replace(F.replace(F.lit(template), F.lit("{lat}"), lat_text), F.lit("{lon}"), lon_text)
-    return locations.select("location_id", "name", "lat", "lon", url.alias("url"))
+    return locations.select("location_id", "name", "lat", "lon", *keep, url.alias("url"))
 
 
 def location_slugs(locations: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def latest_documents(responses: DataFrame) -> DataFrame:
 
 def quarantine_reasons(responses: DataFrame) -> DataFrame:
     """Every status-200 response whose body cannot become silver rows, with the first reason."""
-    reason = defect(parse("body"))
+    reason = with_parsed(parse("body"), defect)
     return (
         responses.where(F.col("http_status") == F.lit(200))
         .select("response_id", "location_id", "run_date", reason.alias("reason"))
@@ -248,17 +251,30 @@ def parsed_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.withColumn("_doc", parse(body)).select(*docs.columns, *typed_document(F.col("_doc")))
 
 
-def flatten_good_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split documents into silver rows and a quarantine of (response_id, location_id, run_date, reason).
+def judged_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with the typed bronze columns and ``reason`` in place of ``body``.
 
-    ``docs`` has response_id, location_id, run_date and body. Each body is parsed once into a
-    VARIANT column that both the defect test and the typed fields read. Good documents flatten
-    with ingested_at = run_date; bad ones produce no rows.
+    ``reason`` says why a document can't become silver rows, and is NULL if it can. Every body is
+    parsed once: as the output of a generator, the columns aren't computed again by later filters.
     """
-    judged = docs.select("response_id", "location_id", "run_date", parse("body").alias("_doc")).withColumn(
-        "reason", defect(F.col("_doc"))
-    )
-    good = judged.where(F.col("reason").isNull()).select("run_date", *typed_document(F.col("_doc")))
-    rows = flatten_series(good, F.col("run_date"), strict=False).select(*SILVER_COLUMNS)
-    bad = judged.where(F.col("reason").isNotNull()).select("response_id", "location_id", "run_date", "reason")
-    return rows, bad
+    others = [c for c in docs.columns if c != "body"]
+    return docs.select(*others, F.inline(F.array(judged_document("body"))))
+
+
+def flatten_judged(judged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows of the good ones among judged documents, with ingested_at = run_date.
+
+    ``keep`` names columns of the documents to keep in front, such as location_id.
+    """
+    return flatten_series(judged.where(F.col("reason").isNull()), F.col("run_date"), strict=False, keep=keep)
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The bad ones among judged documents: response_id, location_id, run_date and the reason."""
+    return judged.where(F.col("reason").isNotNull()).select("response_id", "location_id", "run_date", "reason")
+
+
+def flatten_good_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents into silver rows and a quarantine of (response_id, location_id, run_date, reason)."""
+    judged = judged_documents(docs)
+    return flatten_judged(judged), quarantined(judged)

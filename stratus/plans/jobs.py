@@ -1,16 +1,16 @@
 """Rerunnable jobs over a lake: daily ingest, model refresh, backfill, catch-up and incremental upkeep.
 
 A :class:`Lake` names the folders of one deployment (bronze, silver, published tables,
-reports). Every job reads its inputs as DataFrames, writes with partition-level replacement and
+reports). Every job reads its inputs as DataFrames, replaces whole run dates or months and
 returns what it wrote read back from storage, so a job interrupted by a lost executor or driver
-can simply be run again: nothing is appended, and each write replaces exactly its own dates or
-months.
+can simply be run again. Silver is kept in versions: readers find a run date's old rows until all
+of its new ones are stored.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stratus import settings
 from stratus.functions.columns import dated_key, json_leaf, month_start, strict_date
-from stratus.functions.payloads import defect, parse, tag_city
+from stratus.functions.payloads import defect, parse, tag_city, with_parsed
 from stratus.operators import bronze as B
 from stratus.operators.checks import ChecksFailed, check_report, failed_rows
 from stratus.operators.cleaning import keep_latest
@@ -26,31 +26,65 @@ from stratus.operators.flatten import flatten_series
 from stratus.plans import views
 from stratus.plans.models import enrich_observations, monthly_city_summary, stage_observations
 from stratus.schemas import MART_COLUMNS, MART_KEYS, MART_METRICS, SILVER_COLUMNS, STAGING_COLUMNS
+from stratus.sources import http
 from stratus.sources import lake as L
+from stratus.sources.tables import LOCATIONS
+from stratus.sources.versions import Versions
+
+#: What became of a run date: one row if it was loaded, else one per reason and its locations.
+RUNS = "run_date string, status string, reason string, locations long"
+LOADED, FAILED = "loaded", "failed"
 
 
 class RunFailed(RuntimeError):
-    """A run date cannot be loaded; nothing was written for it."""
+    """A run date cannot be loaded; silver and the models are as before. ``reasons`` counts locations."""
+
+    def __init__(self, run_date: str, reasons: dict[str, int]) -> None:
+        super().__init__(f"run {run_date} cannot be loaded: locations without a usable payload by reason: {reasons}")
+        self.reasons = reasons
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Folders of one deployment, under ``root`` on shared storage; silver may lie elsewhere."""
+    """Folders of one deployment, under ``root`` on shared storage.
+
+    ``silver_root`` names a folder of silver rows to read instead of the lake's own, for jobs that
+    don't change silver.
+    """
 
     root: str
     silver_root: str | None = None
 
     @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
+    def versions(self) -> Versions:
+        """Silver (by run date) and other tables that jobs replace in parts."""
+        return Versions(f"{self.root}/stored")
 
-    @property
-    def silver(self) -> str:
-        return self.silver_root or f"{self.root}/silver"
+    def silver_sql(self, version: int | None = None) -> str:
+        """SQL text of all silver rows, evaluated at each read."""
+        return f"parquet.`{self.silver_root}`" if self.silver_root else self.versions.relation("silver", version)
+
+    def silver(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        return spark.sql(f"SELECT {', '.join(SILVER_COLUMNS)} FROM {self.silver_sql(version)}")
+
+    def write_silver(self, rows: DataFrame) -> str:
+        """Store silver rows without putting them in force; returns their folder (see ``Versions.write``)."""
+        if self.silver_root:
+            raise ValueError(f"silver in {self.silver_root} is only read")
+        return self.versions.write(L.typed_silver(rows), "silver", F.col("ingested_at"))
+
+    def replace_silver(self, rows: DataFrame, run_dates: Iterable[str] | None = None) -> int:
+        """Replace silver's rows of ``run_dates``, by default those that ``rows`` has, and no others.
+
+        A run date without new rows becomes empty. Returns the number of the new version.
+        """
+        if run_dates is None:
+            run_dates = [r[0] for r in rows.select("ingested_at").distinct().collect()]
+        return self.versions.commit(rows.sparkSession, {"silver": (self.write_silver(rows), run_dates)})
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
 
     @property
     def manifests(self) -> str:
@@ -80,18 +114,21 @@ def publish_models(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFram
     """
     st_layer, st_name = settings.STAGING_LAYER, settings.STAGING_VIEW
     en_layer, en_name = settings.INTERMEDIATE_LAYER, settings.ENRICHED_VIEW
-    L.publish_view(spark, st_layer, st_name, views.staging_view_sql(lake.silver))
+    L.publish_view(spark, st_layer, st_name, views.staging_view_sql(lake.silver_sql()))
     L.publish_view(spark, en_layer, en_name, views.enriched_view_sql(L.qualified(st_layer, st_name)))
-    silver = L.scan_silver(spark, lake.silver)
     mart = L.publish_table(
-        monthly_city_summary(enrich_observations(stage_observations(silver))),
+        monthly_city_summary(enrich_observations(stage_observations(lake.silver(spark)))),
         settings.MART_LAYER,
         settings.MART_TABLE,
-        path=lake.table(settings.MART_TABLE),
+        lake.table(settings.MART_TABLE),
     )
     return spark.table(L.qualified(st_layer, st_name)), spark.table(L.qualified(en_layer, en_name)), mart
 
 
+def published_mart(spark: SparkSession) -> DataFrame:
+    return spark.table(L.qualified(settings.MART_LAYER, settings.MART_TABLE))
+
+
 def refresh_models(spark: SparkSession, lake: Lake, registry: DataFrame, fail: bool = True) -> DataFrame:
     """Rebuild and publish the three models from all silver history, then run the nine checks.
 
@@ -126,7 +163,7 @@ def run_payloads(responses: DataFrame, registry: DataFrame, run_dates: Iterable[
     each_date = F.explode(F.lit(dates).cast("array<string>")).alias("run_date")
     scope = registry.select(each_date, "location_id", "name", "added_on", "retired_on").where(B.in_scope(strict_date("run_date")))
     joined = scope.join(payloads, ["run_date", "location_id"], "left")
-    problem = F.when(F.col("payload").isNull(), F.lit("no_response")).otherwise(defect(parse("payload")))
+    problem = F.when(F.col("payload").isNull(), F.lit("no_response")).otherwise(with_parsed(parse("payload"), defect))
     return joined.select("run_date", "location_id", "name", "payload", problem.alias("problem"))
 
 
@@ -139,10 +176,11 @@ def loadable_dates(checked: DataFrame) -> tuple[list[str], list[str]]:
 
 
 def land_and_flatten(spark: SparkSession, lake: Lake, checked: DataFrame, run_dates: list[str]) -> DataFrame:
-    """Tag, land and flatten the payloads of loadable ``run_dates``; replace their silver partitions.
+    """Tag, land and flatten the payloads of loadable ``run_dates``; replace their silver rows.
 
     Bronze is written first and everything after reads it back, so re-executing a stage never
-    repeats a fetch. Returns the manifest of landed keys.
+    repeats a fetch. A run date whose documents hold no days ends up without silver rows. Returns
+    the manifest of landed keys.
     """
     usable = checked.where(F.col("run_date").isin(run_dates))
     docs = usable.select(
@@ -159,10 +197,33 @@ def land_and_flatten(spark: SparkSession, lake: Lake, checked: DataFrame, run_da
         lake.manifests
     )
     rows = flatten_series(L.parse_documents(landed), F.col("run_date"), strict=True).select(*SILVER_COLUMNS)
-    L.write_silver(rows, lake.silver)
+    lake.replace_silver(rows, run_dates)
     return spark.read.parquet(lake.manifests).where(F.col("run_date").isin(run_dates))
 
 
+def record_run(spark: SparkSession, lake: Lake, run_date: str, status: str, reasons: dict[str | None, int]) -> None:
+    """Keep what became of a run date, in place of what an earlier attempt left."""
+    rows = spark.createDataFrame([(run_date, status, reason, n) for reason, n in reasons.items()], RUNS)
+    lake.versions.replace(rows, "runs", F.col("run_date"), [run_date])
+
+
+def load_run(spark: SparkSession, lake: Lake, checked: DataFrame, registry: DataFrame, run_date: str, fail: bool) -> DataFrame:
+    """Load one run date from checked payloads, if every location in scope has a usable one.
+
+    Otherwise silver and the models stay as they are, and :class:`RunFailed` tells why. The outcome
+    is recorded either way.
+    """
+    counts = {r["problem"]: r["count"] for r in checked.groupBy("problem").count().collect()}
+    reasons = {problem: n for problem, n in counts.items() if problem}
+    if reasons or not counts:
+        reasons = reasons or {"no_locations": 0}
+        record_run(spark, lake, run_date, FAILED, reasons)
+        raise RunFailed(run_date, reasons)
+    land_and_flatten(spark, lake, checked, [run_date])
+    record_run(spark, lake, run_date, LOADED, counts)
+    return refresh_models(spark, lake, registry, fail=fail)
+
+
 def daily_ingest_run(
     spark: SparkSession, lake: Lake, responses: DataFrame, registry: DataFrame, run_date: str, fail: bool = True
 ) -> DataFrame:
@@ -172,13 +233,64 @@ def daily_ingest_run(
     lands bronze, writes the manifest, replaces silver for the date, republishes the models
     and returns the check report (raising afterwards on a failed check when ``fail``).
     """
-    checked = run_payloads(responses, registry, [run_date])
-    loaded, failed = loadable_dates(checked)
-    if failed or not loaded:
-        reasons = {r["problem"]: r["count"] for r in checked.where("problem is not null").groupBy("problem").count().collect()}
-        raise RunFailed(f"run {run_date} cannot be loaded: locations without a usable payload by reason: {reasons}")
-    land_and_flatten(spark, lake, checked, loaded)
-    return refresh_models(spark, lake, registry, fail=fail)
+    return load_run(spark, lake, run_payloads(responses, registry, [run_date]), registry, run_date, fail)
+
+
+def default_registry(spark: SparkSession) -> DataFrame:
+    """The locations that are fetched, and accepted by the checks, when no registry is given."""
+    added = datetime.date(1970, 1, 1)
+    rows = [(i, name, lat, lon, None, None, added, None) for i, (name, lat, lon) in enumerate(settings.DEFAULT_LOCATIONS, 1)]
+    return spark.createDataFrame(rows, LOCATIONS)
+
+
+def live_daily_load(
+    spark: SparkSession,
+    lake: Lake,
+    run_date: str,
+    registry: DataFrame | None = None,
+    fetch: Callable[[DataFrame], DataFrame] = http.fetch_all,
+    fail: bool = True,
+) -> DataFrame:
+    """Fetch, land and load one run date for every location in scope; returns the check report.
+
+    ``fetch`` turns requests (location_id, name, url) into one row per location with its payload, or
+    with an error after all retries; :func:`stratus.sources.http.fetch_all` asks the weather API.
+    Answers are stored before they are looked at, so nothing is asked for twice. If a location has no
+    usable payload, :class:`RunFailed` is raised with the reasons, and silver and the models stay as
+    they are. Loading a date again replaces it.
+    """
+    registry = default_registry(spark) if registry is None else registry
+    settings.checkpoint_root(spark)
+    scope = registry.where(B.in_scope(F.lit(run_date).cast("date")))
+    fetched = fetch(B.request_urls(scope)).select("location_id", "payload", "error").checkpoint()
+    unusable = F.when(F.col("payload").isNull(), F.coalesce("error", F.lit("no_response"))).otherwise(with_parsed(parse("payload"), defect))
+    checked = scope.join(fetched, "location_id", "left").select(
+        F.lit(run_date).alias("run_date"), "location_id", "name", "payload", unusable.alias("problem")
+    )
+    return load_run(spark, lake, checked, registry, run_date, fail)
+
+
+def flatten_documents(spark: SparkSession, lake: Lake, docs: DataFrame, also: dict[str, str] | None = None) -> None:
+    """Replace silver and the quarantine for the run dates of ``docs``, one document per location each.
+
+    Every body is parsed once: the judged documents are stored, and both outputs are made from them.
+    A run date whose documents are all bad has no silver rows afterwards, and one whose documents are
+    all good nothing in quarantine. ``also`` names folders of other tables to put in force with them.
+    """
+    store, run_date = lake.versions, F.col("run_date")
+    judged = store.stored(spark, "judged", store.write(B.judged_documents(docs), "judged", run_date))
+    dates = [r.run_date for r in judged.select("run_date").distinct().collect()]
+    folders = {
+        "silver": lake.write_silver(B.flatten_judged(judged)),
+        "quarantine": store.write(B.quarantined(judged), "quarantine", run_date),
+        **(also or {}),
+    }
+    store.commit(spark, {table: (folder, dates) for table, folder in folders.items()})
+
+
+def replay_history(spark: SparkSession, lake: Lake, responses: DataFrame) -> None:
+    """Rebuild silver and the quarantine of every run date in ``responses`` from its latest documents."""
+    flatten_documents(spark, lake, B.latest_documents(responses))
 
 
 def backfill_run_range(
@@ -202,7 +314,7 @@ def backfill_run_range(
     else:
         loaded, failed = [], []
     counts = (
-        L.scan_silver(spark, lake.silver)
+        lake.silver(spark)
         .where(F.col("ingested_at").isin(dates))
         .groupBy(F.col("ingested_at").alias("run_date"))
         .agg(F.count(F.lit(1)).alias("silver_rows"))
@@ -231,7 +343,7 @@ def catch_up_run_dates(
     failed = [d for d in dates if d not in loaded]
     if not loaded:
         refresh_models(spark, lake, registry, fail=False)
-    return spark.table(L.qualified(settings.MART_LAYER, settings.MART_TABLE)), failed
+    return published_mart(spark), failed
 
 
 # ---------------------------------------------------------------------------------------------

@@ -378,13 +378,8 @@ def replay_bronze_history(spark, tables_dir):
 
 def replay_into(spark: SparkSession, lake: jobs.Lake, responses: DataFrame) -> DataFrame:
     """Flatten the latest document per (location, run date) into ``lake``; returns its silver."""
-    docs = bronze.latest_documents(responses)
-    rows, bad = bronze.flatten_good_documents(docs)
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-        lake.quarantine
-    )
-    L.write_silver(rows, lake.silver)
-    return L.scan_silver(spark, lake.silver)
+    jobs.replay_history(spark, lake, responses)
+    return lake.silver(spark)
 
 
 def read_landed_run(spark, tables_dir, run_date: str | None = None):
@@ -455,7 +450,7 @@ def land_raw_payloads(spark, tables_dir, run_date: str | None = None):
 def seeded_lake(spark: SparkSession, tables_dir: str, purpose: str) -> jobs.Lake:
     """A fresh lake whose silver holds the recorded silver history, by run date."""
     lake = jobs.Lake.fresh(spark, purpose)
-    L.write_silver(T.silver(spark, tables_dir), lake.silver)
+    lake.replace_silver(T.silver(spark, tables_dir))
     return lake
 
 

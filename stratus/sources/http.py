@@ -9,6 +9,7 @@ else reads it: a re-executed stage never fetches twice into the same run.
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 import urllib.error
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame
 
 Transport = Callable[[str, float], tuple[int, str]]
 
+#: Why an answer with status 200 is turned down.
+LATE, NOT_JSON = "late", "not_json"
+
 FETCHED = "location_id long, name string, url string, http_status int, attempts int, payload string, error string"
 
 
@@ -33,17 +37,34 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
+def is_json_object(body: str) -> bool:
+    try:
+        return isinstance(json.loads(body), dict)
+    except (TypeError, ValueError):
+        return False
+
+
 def fetch_with_retries(
     url: str, transport: Transport, timeout: float, retries: int, backoff_s: float
 ) -> tuple[int, int, str | None, str | None]:
-    """(status, attempts, payload, error): retries on errors, non-200 statuses and timeouts."""
+    """(status, attempts, payload, error): retries on errors, other statuses than 200, late and bad answers.
+
+    An answer is good if it is there within ``timeout`` seconds and its body is a JSON object. The
+    clock runs over the whole answer, while a transport's own timeout may only limit each wait for it.
+    """
     status, error = 0, None
     for attempt in range(1, retries + 2):
         try:
+            started = time.monotonic()
             status, body = transport(url, timeout)
-            if status == 200:
+            if status != 200:
+                error = f"http {status}"
+            elif time.monotonic() - started > timeout:
+                error = LATE
+            elif not is_json_object(body):
+                error = NOT_JSON
+            else:
                 return status, attempt, body, None
-            error = f"http {status}"
         except Exception as exc:  # a failed attempt of any kind is retried
             error = f"{type(exc).__name__}: {exc}"
         if attempt <= retries and backoff_s > 0:

@@ -1,17 +1,21 @@
 """The lake's layers on any Hadoop file system: bronze documents, silver runs and published models.
 
-Every layer is partitioned by run date and written with dynamic partition overwrite, so a rerun
+Folders of runs are partitioned by run date and written with dynamic partition overwrite, so a rerun
 replaces exactly the dates it writes and leaves every other date alone. The overwrite mode is a
-writer option, not a session setting, so concurrent jobs in one session do not interfere.
+writer option, not a session setting, so concurrent jobs in one session do not interfere. Jobs that
+must also be able to empty a date, or to change several tables at once, keep their tables as
+:class:`stratus.sources.versions.Versions`.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from stratus.functions.payloads import parse, typed_document
+from stratus.functions.payloads import parse, typed_document, with_parsed
 from stratus.schemas import MEASURES, SILVER, SILVER_COLUMNS
 
 BRONZE_DOCUMENTS = StructType(
@@ -66,23 +70,23 @@ def read_bronze(spark: SparkSession, bronze_root: str, run_date: str | None = No
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Typed bronze shape of landed documents; a document that is not valid JSON fails the query."""
-    checked = docs.withColumn(
-        "_doc",
-        F.when(
-            parse("body").isNull(),
-            F.raise_error(F.concat(F.lit("landed document is not valid JSON: "), F.col("object_key"))),
-        ).otherwise(parse("body")),
-    )
-    return checked.select("location_id", "run_date", *typed_document(F.col("_doc")))
+    broken = F.raise_error(F.concat(F.lit("landed document is not valid JSON: "), F.col("object_key")))
+    valid = with_parsed(parse("body"), lambda doc: F.when(doc.isNull(), broken).otherwise(doc))
+    typed = with_parsed(valid, lambda doc: F.struct(*typed_document(doc)))
+    return docs.select("location_id", "run_date", F.inline(F.array(typed)))
+
+
+def typed_silver(rows: DataFrame) -> DataFrame:
+    """The silver columns with their declared types: an all-integer or all-NULL measure is a DOUBLE too."""
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER.fields])
 
 
 def write_silver(rows: DataFrame, silver_root: str) -> None:
     """Write silver rows as Parquet partitioned by ingested_at; reruns replace only their dates.
 
-    The declared schema is fixed before writing, so an all-integer or all-NULL measure column
-    is still stored as DOUBLE. An empty batch is rejected.
+    An empty batch is rejected, since it would leave the rows of its dates in place.
     """
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER.fields])
+    typed = typed_silver(rows)
     _require_rows(typed, "silver")
     _dynamic_overwrite(_clustered(typed, "ingested_at"), "ingested_at").parquet(silver_root)
 
@@ -117,18 +121,24 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
-def publish_table(df: DataFrame, layer: str, name: str, path: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, layer: str, name: str, folder: str) -> DataFrame:
     """Publish ``df`` as table ``layer.name``, fully replacing earlier content, and read it back by name.
 
-    With ``path`` the table's files live there (an external table on shared storage).
+    The rows are first written to a new folder under ``folder``; then the catalog entry is pointed
+    at it. A job that stops while writing leaves the earlier table as it was, and a query that has
+    begun to read it can finish.
     """
-    spark = df.sparkSession
+    spark, table = df.sparkSession, qualified(layer, name)
     ensure_layer(spark, layer)
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(f"`{layer}`.`{name}`")
-    return spark.table(f"`{layer}`.`{name}`")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        if [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            return spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    return spark.table(table)
 
 
 def publish_view(spark: SparkSession, layer: str, name: str, sql: str) -> None:

@@ -56,10 +56,24 @@ MANIFESTS = StructType(
     ]
 )
 
+ANSWERS = StructType(
+    [
+        StructField("answer_id", LongType()),
+        StructField("run_date", StringType()),
+        StructField("location_id", LongType()),
+        StructField("attempt", IntegerType()),
+        StructField("seconds", DoubleType()),
+        StructField("http_status", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "weather_locations": LOCATIONS,
     "weather_responses": RESPONSES,
     "weather_silver": SILVER,
+    "weather_redeliveries": RESPONSES,
+    "weather_api_answers": ANSWERS,
     "run_manifests": MANIFESTS,
 }
 
@@ -85,5 +99,13 @@ def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_responses")
 
 
+def redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_redeliveries")
+
+
+def api_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "weather_api_answers")
+
+
 def manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_manifests")

@@ -6,8 +6,8 @@ micro-batch with ``foreachBatch`` to stored tables on shared storage:
 - the batch's rows are merged into the stored state by the same rule the batch models use
   (latest version per city-day, latest document per location and run date), so the result
   does not depend on arrival order or batch boundaries;
-- only the month (or run-date) partitions a batch touches are rewritten, from a checkpointed
-  copy, with dynamic partition overwrite.
+- only the months or run dates that a batch touches are rewritten, and all tables that it
+  changes switch to their new rows together (:mod:`stratus.sources.versions`).
 
 Progress is kept in the stream's checkpoint folder. A batch that is replayed after a stop is
 merged again with the same outcome, because merging is idempotent: nothing is counted twice.
@@ -23,18 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus import settings
 from stratus.functions.columns import month_start
-from stratus.operators import bronze as B
+from stratus.operators.cleaning import drop_null_keys, keep_latest
 from stratus.plans import jobs
 from stratus.plans.models import enrich_observations, monthly_city_summary, stage_observations
-from stratus.schemas import MART_COLUMNS, MART_KEYS, SILVER, STAGING_COLUMNS
-from stratus.sources import lake as L
+from stratus.schemas import SILVER
 from stratus.sources.tables import RESPONSES
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from stratus.sources.versions import Versions
 
 
 def _stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -52,90 +46,65 @@ def _run(stream: DataFrame, apply, checkpoint: str, once: bool) -> StreamingQuer
 
 
 # ---------------------------------------------------------------------------------------------
-# Silver to staging
+# Silver to staging and the monthly mart
 
 
-def merge_into_staging(spark: SparkSession, staging_path: str, rows: DataFrame) -> DataFrame | None:
-    """Merge silver rows into the month-partitioned staging table; returns the touched city-months."""
-    keyed = rows.where(F.col("city_name").isNotNull() & F.col("weather_date").isNotNull())
+def _merged(spark: SparkSession, store: Versions, rows: DataFrame) -> tuple[str, list[str]] | None:
+    """Store the staging months that silver ``rows`` touch, merged with them; (folder, months), or None."""
+    keyed = drop_null_keys(rows)
     if keyed.isEmpty():
         return None
-    if _path_exists(spark, staging_path):
-        jobs.merge_run(spark, staging_path, keyed)
-    else:
-        first = stage_observations(keyed).withColumn("weather_month", month_start("weather_date"))
-        jobs.store_partitioned(first, staging_path, "weather_month")
-    return jobs._touched_months(keyed)
+    staging, month = stage_observations(keyed), month_start("weather_date").cast("string")
+    months = [r[0] for r in staging.select(month).distinct().collect()]
+    if any(table == "staging" for table, _ in store.parts(spark)):
+        stored = store.read(spark, "staging").where(month.isin(months))
+        staging = keep_latest(stored.unionByName(staging))
+    return store.write(staging, "staging", month), months
 
 
 def silver_to_staging(
     spark: SparkSession,
     silver_folder: str,
-    staging_path: str,
+    store: Versions,
     checkpoint: str,
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Keep the staging table at ``staging_path`` current as silver files land in ``silver_folder``."""
+    """Keep the table ``staging`` of ``store`` current as silver files land in ``silver_folder``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_staging(spark, staging_path, batch)
+        merged = _merged(spark, store, batch)
+        if merged:
+            store.commit(spark, {"staging": merged})
 
     return _run(_stream(spark, silver_folder, SILVER, files_per_batch), apply, checkpoint, once)
 
 
-def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:
-    return spark.read.parquet(staging_path).select(*STAGING_COLUMNS)
-
-
-# ---------------------------------------------------------------------------------------------
-# Silver to the monthly mart
-
-
 def silver_to_mart(
     spark: SparkSession,
     silver_folder: str,
-    staging_path: str,
-    mart_path: str,
+    store: Versions,
     checkpoint: str,
     files_per_batch: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    """Keep the mart at ``mart_path`` current as silver files land, revising touched city-months.
+    """Keep the tables ``staging`` and ``mart`` of ``store`` current as silver files land.
 
-    Each batch is merged into the stored staging table first; the city-months it touched are
-    then recomputed from staging (at most 31 rows each) and replace their stored mart rows,
-    so a revised day replaces its earlier version in every aggregate instead of adding to it.
+    The months that a batch touches are merged in staging, and their mart rows are computed anew
+    from there, so a revised day replaces its earlier version in every aggregate instead of adding
+    to it. Both tables change together.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_staging(spark, staging_path, batch)
-        if touched is None:
-            return
-        touched = touched.checkpoint()
-        staged = (
-            spark.read.parquet(staging_path)
-            .where(F.col("_partition_month").isin(jobs._month_list(touched)))
-            .select(*STAGING_COLUMNS, "weather_month")
-            .join(touched, ["city_name", "weather_month"], "left_semi")
-            .select(*STAGING_COLUMNS)
-        )
-        recomputed = monthly_city_summary(enrich_observations(staged))
-        if not _path_exists(spark, mart_path):
-            jobs.store_partitioned(recomputed, mart_path, "weather_month")
-            return
-        months = jobs._month_list(touched)
-        stored = spark.read.parquet(mart_path).where(F.col("_partition_month").isin(months)).select(*MART_COLUMNS)
-        kept = stored.join(touched, MART_KEYS, "left_anti")
-        jobs.replace_month_partitions(spark, mart_path, kept.unionByName(recomputed), MART_COLUMNS)
+        merged = _merged(spark, store, batch)
+        if merged:
+            folder, months = merged
+            mart = monthly_city_summary(enrich_observations(store.stored(spark, "staging", folder)))
+            store.commit(spark, {"staging": merged, "mart": (store.write(mart, "mart", F.col("weather_month")), months)})
 
     return _run(_stream(spark, silver_folder, SILVER, files_per_batch), apply, checkpoint, once)
 
 
-def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    return spark.read.parquet(mart_path).select(*MART_COLUMNS)
-
-
 # ---------------------------------------------------------------------------------------------
 # Recorded responses to silver
 
@@ -150,44 +119,24 @@ def bronze_to_silver(
 ) -> StreamingQuery:
     """Turn recorded responses into silver rows as they arrive, quarantining bad documents.
 
-    The latest status-200 document per (location_id, run_date) is kept in a stored table
-    partitioned by run date. Each batch merges its documents into that table, then rebuilds
-    silver and the quarantine for exactly the run dates it touched, so a later delivery
-    replaces the earlier document's rows.
+    The latest status-200 document per (location_id, run_date) is kept in the table ``documents``
+    of the lake. A batch's documents are merged there, and silver and the quarantine are rebuilt for
+    exactly the run dates it touches, so a later delivery takes the place of the earlier document,
+    whether either of them is good or bad.
     """
-    latest_path = lake.table("latest_documents")
+    store = lake.versions
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        docs = B.latest_documents(batch)
-        if docs.isEmpty():
+        arrived = batch.where(F.col("http_status") == 200)
+        dates = [r.run_date for r in arrived.select("run_date").distinct().collect()]
+        if not dates:
             return
-        dates = docs.select("run_date").distinct().checkpoint()
-        if _path_exists(spark, latest_path):
-            stored = spark.read.parquet(latest_path).join(dates, "run_date", "left_semi")
-            incoming = batch.where(F.col("http_status") == 200).select(
-                "response_id", "location_id", "run_date", "object_key", "fetched_at", "body"
-            )
-            docs_all = stored.select(*incoming.columns).unionByName(incoming)
-        else:
-            docs_all = batch.where(F.col("http_status") == 200).select(
-                "response_id", "location_id", "run_date", "object_key", "fetched_at", "body"
-            )
-        best = F.max_by(F.struct("response_id", "object_key", "fetched_at", "body"), F.struct("fetched_at", "response_id"))
-        merged = (
-            docs_all.groupBy("location_id", "run_date")
-            .agg(best.alias("_b"))
-            .select("_b.response_id", "location_id", "run_date", "_b.object_key", "_b.fetched_at", "_b.body")
-            .checkpoint()
-        )
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-            latest_path
-        )
-        current = spark.read.parquet(latest_path).join(dates, "run_date", "left_semi")
-        rows, bad = B.flatten_good_documents(current)
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-            lake.quarantine
-        )
-        if not rows.isEmpty():
-            L.write_silver(rows, lake.silver)
+        if any(table == "documents" for table, _ in store.parts(spark)):
+            arrived = store.read(spark, "documents").where(F.col("run_date").isin(dates)).unionByName(arrived)
+        whole = F.struct("fetched_at", "response_id", *[c for c in RESPONSES.names if c not in ("fetched_at", "response_id", "location_id", "run_date")])
+        latest = arrived.groupBy("location_id", "run_date").agg(F.max_by(whole, F.struct("fetched_at", "response_id")).alias("_latest"))
+        folder = store.write(latest.select("location_id", "run_date", "_latest.*").select(*RESPONSES.names), "documents", F.col("run_date"))
+        docs = store.stored(spark, "documents", folder).select("response_id", "location_id", "run_date", "body")
+        jobs.flatten_documents(spark, lake, docs, also={"documents": folder})
 
     return _run(_stream(spark, responses_folder, RESPONSES, files_per_batch), apply, checkpoint, once)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from stratus import settings
 from stratus.operators.checks import ChecksFailed
 from stratus.plans import jobs
 from stratus.plans import queries as Q
@@ -28,21 +29,20 @@ def small(data_dir):
 
 
 def test_silver_rerun_replaces_only_its_date(spark, small):
-    lake = jobs.Lake.fresh(spark, "t-rerun")
-    silver = T.silver(spark, small)
-    L.write_silver(silver, lake.silver)
+    folder = settings.new_work_dir(spark, "t-rerun")
+    silver = T.silver(spark, small).where("ingested_at >= '2024-12-01'")
+    L.write_silver(silver, folder)
     last = silver.agg(F.max("ingested_at")).first()[0]
-    L.write_silver(silver.where((F.col("ingested_at") == last) & F.col("city_name").isNotNull()), lake.silver)
-    L.write_silver(silver.where((F.col("ingested_at") == last) & F.col("city_name").isNotNull()), lake.silver)
-    back = L.scan_silver(spark, lake.silver)
+    L.write_silver(silver.where((F.col("ingested_at") == last) & F.col("city_name").isNotNull()), folder)
+    L.write_silver(silver.where((F.col("ingested_at") == last) & F.col("city_name").isNotNull()), folder)
+    back = L.scan_silver(spark, folder)
     want = silver.where(~((F.col("ingested_at") == last) & F.col("city_name").isNull()))
     assert rows(back) == rows(want)
 
 
 def test_empty_batch_is_rejected(spark, small):
-    lake = jobs.Lake.fresh(spark, "t-empty")
     with pytest.raises(L.EmptyBatch):
-        L.write_silver(T.silver(spark, small).limit(0), lake.silver)
+        L.write_silver(T.silver(spark, small).limit(0), settings.new_work_dir(spark, "t-empty"))
 
 
 def test_recursive_scan_rejects_integer_measures(spark, tmp_path):
@@ -68,10 +68,10 @@ def test_views_reread_silver_and_mart_is_a_snapshot(spark, small):
     lake = jobs.Lake.fresh(spark, "t-views")
     silver = T.silver(spark, small)
     first_run = silver.agg(F.min("ingested_at")).first()[0]
-    L.write_silver(silver.where(F.col("ingested_at") == first_run), lake.silver)
+    lake.replace_silver(silver.where(F.col("ingested_at") == first_run))
     _, enriched, mart = jobs.publish_models(spark, lake)
     before_mart = mart.count()
-    L.write_silver(silver.where(F.col("ingested_at") > first_run), lake.silver)
+    lake.replace_silver(silver.where(F.col("ingested_at") > first_run))
     assert spark.table("intermediate.int_weather_enriched").count() == Q.enriched(spark, small).count()
     assert spark.table("marts.mart_city_weather_summary").count() == before_mart
     jobs.publish_models(spark, lake)
@@ -81,7 +81,7 @@ def test_views_reread_silver_and_mart_is_a_snapshot(spark, small):
 
 def test_refresh_raises_after_writing_report(spark, small):
     lake = jobs.Lake.fresh(spark, "t-refresh")
-    L.write_silver(T.silver(spark, small), lake.silver)
+    lake.replace_silver(T.silver(spark, small))
     with pytest.raises(ChecksFailed) as failed:
         jobs.refresh_models(spark, lake, T.locations(spark, small))
     report = {(r["model"], r["test"], r["column_name"]): r["failures"] for r in failed.value.report.collect()}
@@ -95,14 +95,14 @@ def test_daily_run_is_repeatable_and_touches_only_its_date(spark, small):
     run = Q._latest_loadable_date(responses, registry)
     assert run is not None
     lake = Q.seeded_lake(spark, small, "t-daily")
-    before = L.scan_silver(spark, lake.silver).where(F.col("ingested_at") != run)
+    before = lake.silver(spark).where(F.col("ingested_at") != run)
     before_rows = rows(before)
     jobs.daily_ingest_run(spark, lake, responses, registry, run, fail=False)
-    once = rows(L.scan_silver(spark, lake.silver))
+    once = rows(lake.silver(spark))
     jobs.daily_ingest_run(spark, lake, responses, registry, run, fail=False)
-    twice = rows(L.scan_silver(spark, lake.silver))
+    twice = rows(lake.silver(spark))
     assert once == twice
-    assert rows(L.scan_silver(spark, lake.silver).where(F.col("ingested_at") != run)) == before_rows
+    assert rows(lake.silver(spark).where(F.col("ingested_at") != run)) == before_rows
     landed = L.read_bronze(spark, lake.bronze, run)
     assert landed.count() == landed.select("location_id").distinct().count()
     assert spark.read.parquet(lake.manifests).where(F.col("run_date") == run).count() == landed.count()
@@ -115,10 +115,10 @@ def test_failing_run_changes_nothing(spark, small):
     if not failed:
         pytest.skip("every recorded run can load")
     lake = Q.seeded_lake(spark, small, "t-fail")
-    before = rows(L.scan_silver(spark, lake.silver))
+    before = rows(lake.silver(spark))
     with pytest.raises(jobs.RunFailed):
         jobs.daily_ingest_run(spark, lake, responses, registry, failed[0])
-    assert rows(L.scan_silver(spark, lake.silver)) == before
+    assert rows(lake.silver(spark)) == before
 
 
 def test_catch_up_does_not_depend_on_listed_order(spark, small):
@@ -128,7 +128,7 @@ def test_catch_up_does_not_depend_on_listed_order(spark, small):
     for order in (dates, list(reversed(dates))):
         lake = Q.seeded_lake(spark, small, "t-catchup")
         mart, _ = jobs.catch_up_run_dates(spark, lake, responses, registry, order)
-        assert rows(mart) == rows(mart_from_silver(L.scan_silver(spark, lake.silver)))
+        assert rows(mart) == rows(mart_from_silver(lake.silver(spark)))
         results.append(rows(mart))
     assert results[0] == results[1]
 
@@ -137,13 +137,13 @@ def test_catch_up_without_a_loadable_date_returns_this_lakes_mart(spark, small):
     registry = T.locations(spark, small)
     nothing = T.responses(spark, small).where("http_status = 0")
     other = jobs.Lake.fresh(spark, "t-other")
-    L.write_silver(T.silver(spark, small).where("ingested_at between '2023-01-01' and '2023-01-05'"), other.silver)
+    other.replace_silver(T.silver(spark, small).where("ingested_at between '2023-01-01' and '2023-01-05'"))
     jobs.refresh_models(spark, other, registry, fail=False)
     lake = jobs.Lake.fresh(spark, "t-none")
-    L.write_silver(T.silver(spark, small).where("ingested_at <= '2022-01-06'"), lake.silver)
+    lake.replace_silver(T.silver(spark, small).where("ingested_at <= '2022-01-06'"))
     mart, failed = jobs.catch_up_run_dates(spark, lake, nothing, registry, ["2024-12-31", "2024-12-30"])
     assert failed == ["2024-12-30", "2024-12-31"]
-    assert rows(mart) == rows(mart_from_silver(L.scan_silver(spark, lake.silver)))
+    assert rows(mart) == rows(mart_from_silver(lake.silver(spark)))
 
 
 def test_merge_twice_changes_nothing(spark, small):
