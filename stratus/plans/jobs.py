@@ -71,7 +71,7 @@ class Lake:
         """Store silver rows without putting them in force; returns their folder (see ``Versions.write``)."""
         if self.silver_root:
             raise ValueError(f"silver in {self.silver_root} is only read")
-        return self.versions.write(L.typed_silver(rows), "silver", F.col("ingested_at"))
+        return self.versions.write(L.typed_silver(rows), "silver", "ingested_at")
 
     def replace_silver(self, rows: DataFrame, run_dates: Iterable[str] | None = None) -> int:
         """Replace silver's rows of ``run_dates``, by default those that ``rows`` has, and no others.
@@ -204,7 +204,7 @@ def land_and_flatten(spark: SparkSession, lake: Lake, checked: DataFrame, run_da
 def record_run(spark: SparkSession, lake: Lake, run_date: str, status: str, reasons: dict[str | None, int]) -> None:
     """Keep what became of a run date, in place of what an earlier attempt left."""
     rows = spark.createDataFrame([(run_date, status, reason, n) for reason, n in reasons.items()], RUNS)
-    lake.versions.replace(rows, "runs", F.col("run_date"), [run_date])
+    lake.versions.replace(rows, "runs", "run_date", [run_date])
 
 
 def load_run(spark: SparkSession, lake: Lake, checked: DataFrame, registry: DataFrame, run_date: str, fail: bool) -> DataFrame:
@@ -277,7 +277,7 @@ def flatten_documents(spark: SparkSession, lake: Lake, docs: DataFrame, also: di
     A run date whose documents are all bad has no silver rows afterwards, and one whose documents are
     all good nothing in quarantine. ``also`` names folders of other tables to put in force with them.
     """
-    store, run_date = lake.versions, F.col("run_date")
+    store, run_date = lake.versions, "run_date"
     judged = store.stored(spark, "judged", store.write(B.judged_documents(docs), "judged", run_date))
     dates = [r.run_date for r in judged.select("run_date").distinct().collect()]
     folders = {

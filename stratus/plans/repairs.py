@@ -69,7 +69,7 @@ def apply_redeliveries(spark: SparkSession, lake: jobs.Lake, responses: DataFram
     store = lake.versions
     both = responses.withColumn("redelivered", F.lit(False)).unionByName(redeliveries.withColumn("redelivered", F.lit(True)))
     docs = both.where("http_status = 200").select("response_id", "location_id", "run_date", "fetched_at", "redelivered", "body")
-    judged = store.stored(spark, "judged", store.write(B.judged_documents(docs), "judged", F.col("run_date")))
+    judged = store.stored(spark, "judged", store.write(B.judged_documents(docs), "judged", "run_date"))
     series = F.struct("redelivered", "city_name", "time", *PAYLOAD_MEASURES)
     counting = (
         judged.where("reason is null")

@@ -78,14 +78,15 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
     def read(self, spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
         return spark.sql(f"SELECT * FROM {self.relation(table, version)}")
 
-    def write(self, rows: DataFrame, table: str, part: Column | None = None) -> str:
+    def write(self, rows: DataFrame, table: str, part: Column | str | None = None) -> str:
         """Store rows out of sight until they are committed; returns the name of their folder.
 
         ``part`` says which part a row belongs to, by default the whole table. Rows of one part come
         together in few files, and files hold several small parts.
         """
         folder = f"w{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        keyed = rows.withColumn("part", F.lit(WHOLE) if part is None else F.coalesce(part.cast("string"), F.lit("")))
+        key = F.col(part) if isinstance(part, str) else F.lit(WHOLE) if part is None else part
+        keyed = rows.withColumn("part", F.coalesce(key.cast("string"), F.lit("")))
         keyed.hint("rebalance", "part").sortWithinPartitions("part").write.parquet(f"{self.root}/{table}/write={folder}")
         return folder
 
@@ -106,7 +107,7 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
         log.coalesce(1).write.mode("append").parquet(f"{self.log}/version={version}")
         return version
 
-    def replace(self, rows: DataFrame, table: str, part: Column | None = None, parts: Iterable[str] | None = None) -> int:
+    def replace(self, rows: DataFrame, table: str, part: Column | str | None = None, parts: Iterable[str] | None = None) -> int:
         """Write and commit one table: ``parts``, or else those that have rows, are replaced."""
         spark = rows.sparkSession
         folder = self.write(rows, table, part)

@@ -100,7 +100,7 @@ def silver_to_mart(
         if merged:
             folder, months = merged
             mart = monthly_city_summary(enrich_observations(store.stored(spark, "staging", folder)))
-            store.commit(spark, {"staging": merged, "mart": (store.write(mart, "mart", F.col("weather_month")), months)})
+            store.commit(spark, {"staging": merged, "mart": (store.write(mart, "mart", "weather_month"), months)})
 
     return _run(_stream(spark, silver_folder, SILVER, files_per_batch), apply, checkpoint, once)
 
@@ -135,7 +135,7 @@ def bronze_to_silver(
             arrived = store.read(spark, "documents").where(F.col("run_date").isin(dates)).unionByName(arrived)
         whole = F.struct("fetched_at", "response_id", *[c for c in RESPONSES.names if c not in ("fetched_at", "response_id", "location_id", "run_date")])
         latest = arrived.groupBy("location_id", "run_date").agg(F.max_by(whole, F.struct("fetched_at", "response_id")).alias("_latest"))
-        folder = store.write(latest.select("location_id", "run_date", "_latest.*").select(*RESPONSES.names), "documents", F.col("run_date"))
+        folder = store.write(latest.select("location_id", "run_date", "_latest.*").select(*RESPONSES.names), "documents", "run_date")
         docs = store.stored(spark, "documents", folder).select("response_id", "location_id", "run_date", "body")
         jobs.flatten_documents(spark, lake, docs, also={"documents": folder})
 
