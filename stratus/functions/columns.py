@@ -98,30 +98,22 @@ def days_in_month(month: Column | str) -> Column:
 def try_strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` exactly, or NULL for anything else (``2024-02-30``, ``2024-01``).
 
-    Ten characters with a digit first and hyphens at positions 5 and 8, then Spark's own date
-    cast, which rejects impossible days, and the date written out again, which rejects what the
-    cast forgives (``2024-01-5T``). Plain comparisons and casts stay far cheaper inside generated
-    code than a regular expression or a formatter per row.
+    Spark's own date cast rejects impossible days, but forgives a sign, outer spaces and whatever
+    follows a ``T`` or a space. Of ten characters with hyphens at positions 5 and 8 and digits at
+    either end, it accepts none of these. Plain comparisons and one cast stay far cheaper inside
+    generated code than a regular expression or a formatter per row.
     """
     t = _col(text)
-    parsed = t.try_cast("date")
-    shaped = (
-        (F.length(t) == F.lit(10))
-        & F.substring(t, 1, 1).between(F.lit("0"), F.lit("9"))
-        & (F.substring(t, 5, 1) == F.lit("-"))
-        & (F.substring(t, 8, 1) == F.lit("-"))
-    )
-    return F.when(shaped & (parsed.cast("string") == t), parsed)
+    digit = lambda position: F.substring(t, position, 1).between(F.lit("0"), F.lit("9"))
+    hyphen = lambda position: F.substring(t, position, 1) == F.lit("-")
+    return F.when((F.length(t) == F.lit(10)) & digit(1) & hyphen(5) & hyphen(8) & digit(10), t.try_cast("date"))
 
 
 def strict_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd``; any other non-NULL text fails the query, whatever the ANSI setting."""
     t = _col(text)
-    parsed = try_strict_date(t)
-    return F.when(
-        t.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), t)),
-    ).otherwise(parsed)
+    wrong = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), t)).cast("date")
+    return F.coalesce(try_strict_date(t), F.when(t.isNotNull(), wrong))
 
 
 def slug(name: Column | str) -> Column:

@@ -474,8 +474,8 @@ def mart_revision_diff(silver: DataFrame, cutoff: str) -> DataFrame:
     """Mart values that runs after ``cutoff`` changed: old (runs up to the cutoff) against new (all).
 
     Only city-months holding a row ingested after the cutoff can differ, so both marts are
-    computed over those city-months alone. The sixteen metrics are unpivoted and compared
-    NULL-safely; a city-month missing on one side shows NULLs there.
+    computed over those city-months alone. They are joined by city and month, and only metrics that
+    differ become rows; a city-month missing on one side shows NULLs there.
     """
     later = silver.where(F.col("ingested_at") > F.lit(cutoff))
     touched = _touched_months(later)
@@ -483,11 +483,7 @@ def mart_revision_diff(silver: DataFrame, cutoff: str) -> DataFrame:
     old = monthly_city_summary(enrich_observations(stage_observations(scope.where(F.col("ingested_at") <= F.lit(cutoff)))))
     new = monthly_city_summary(enrich_observations(stage_observations(scope)))
 
-    def long(df: DataFrame, value: str) -> DataFrame:
-        cols = [F.col(m).cast("double").alias(m) for m in MART_METRICS]
-        return df.select(*MART_KEYS, *cols).unpivot(MART_KEYS, MART_METRICS, "metric", value)
-
-    diff = long(old, "old_value").join(long(new, "new_value"), [*MART_KEYS, "metric"], "full_outer")
-    return diff.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
-        *MART_KEYS, "metric", "old_value", "new_value"
-    )
+    sides = [df.select(*MART_KEYS, F.struct(*[F.col(m).cast("double").alias(m) for m in MART_METRICS]).alias(name)) for df, name in ((old, "_old"), (new, "_new"))]
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"_old.{m}").alias("old_value"), F.col(f"_new.{m}").alias("new_value")) for m in MART_METRICS])
+    changed = F.filter(values, lambda v: ~v.old_value.eqNullSafe(v.new_value))
+    return sides[0].join(sides[1], MART_KEYS, "full_outer").select(*MART_KEYS, F.inline(changed))

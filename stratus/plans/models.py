@@ -15,13 +15,14 @@ from stratus.functions.columns import (
     iso_weekday,
     month_start,
     rainy_flag,
+    strict_date,
     temp_midpoint,
     temp_range,
     temperature_band,
     windy_flag,
 )
 from stratus.operators.aggregates import aliased, mart_aggregates
-from stratus.operators.cleaning import KEYS, cast_dates, drop_null_keys, keep_latest
+from stratus.operators.cleaning import KEYS, drop_null_keys, keep_latest
 from stratus.schemas import ENRICHED_COLUMNS, MART_COLUMNS, MART_KEYS, SILVER_COLUMNS, STAGING_COLUMNS
 
 
@@ -29,10 +30,12 @@ def stage_observations(silver: DataFrame) -> DataFrame:
     """Typed staging: one row per (city_name, weather_date), the most recently ingested version.
 
     NULL keys are dropped first, on stored columns, so the filter reaches the Parquet scan;
-    then the dates are typed and the latest version per city-day survives (see
-    :func:`stratus.operators.cleaning.keep_latest` for the tie rule).
+    then the latest version per city-day survives (see :func:`stratus.operators.cleaning.keep_latest`
+    for the tie rule). Days are written in one way only, so rows are grouped by the text of the day
+    and it is typed once per city-day.
     """
-    return keep_latest(cast_dates(drop_null_keys(silver.select(*SILVER_COLUMNS)))).select(*STAGING_COLUMNS)
+    rows = drop_null_keys(silver.select(*SILVER_COLUMNS)).withColumn("ingested_date", strict_date("ingested_at")).drop("ingested_at")
+    return keep_latest(rows).withColumn("weather_date", strict_date("weather_date")).select(*STAGING_COLUMNS)
 
 
 def enrich_observations(

@@ -284,8 +284,7 @@ def swapped_extremes_report(spark, tables_dir):
 
 
 def late_rows_report(spark, tables_dir):
-    s = T.silver(spark, tables_dir)
-    return audits.late_rows_report(s, stage_observations(s))
+    return audits.late_rows_report(T.silver(spark, tables_dir))
 
 
 def staging_gap_report(spark, tables_dir):
@@ -686,8 +685,8 @@ WITH typed AS (
   FROM weather_silver WHERE city_name IS NOT NULL AND weather_date IS NOT NULL
 ), first AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_name, weather_date
-      ORDER BY ingested_date ASC NULLS FIRST, temperature_max_c ASC NULLS FIRST, temperature_min_c ASC NULLS FIRST,
-               precipitation_mm ASC NULLS FIRST, windspeed_max_kmh ASC NULLS FIRST) AS rn FROM typed) r WHERE rn = 1
+      ORDER BY ingested_date ASC NULLS LAST, temperature_max_c ASC NULLS LAST, temperature_min_c ASC NULLS LAST,
+               precipitation_mm ASC NULLS LAST, windspeed_max_kmh ASC NULLS LAST) AS rn FROM typed) r WHERE rn = 1
 ), versions AS (
   SELECT city_name, weather_date, count(DISTINCT ingested_date) AS n FROM typed GROUP BY ALL
 ), days AS (
