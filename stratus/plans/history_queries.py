@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import history
+from stratus.operators import climate, history
+from stratus.operators.profile import document_fields
 from stratus.plans import jobs, repairs
 from stratus.plans.models import (
     enrich_observations,
@@ -119,6 +120,28 @@ def plan_repair_requests(spark: SparkSession, tables_dir: str, run_date: str | N
     return repairs.plan_repair_requests(silver, T.locations(spark, tables_dir), run_date)
 
 
+def yearly_climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry and wet spells, the heaviest five days of rain and frost, per city and year."""
+    return climate.yearly_indices(enrich_observations(stage_observations(T.silver(spark, tables_dir))))
+
+
+def monthly_climate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each city's month was against the same month of its other years."""
+    return climate.monthly_anomalies(mart_from_silver(T.silver(spark, tables_dir)))
+
+
+def neighbour_deviation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's daily maximum against the median of its five nearest neighbours'."""
+    staged = stage_observations(history.location_silver(T.responses(spark, tables_dir))).where("temperature_max_c is not null")
+    observed = staged.select(F.col("city_name").cast("long").alias("location_id"), "weather_date", "temperature_max_c")
+    return climate.neighbour_deviations(observed, climate.nearest_locations(T.locations(spark, tables_dir)))
+
+
+def bronze_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and value type of the recorded API documents, with when each was seen."""
+    return document_fields(T.responses(spark, tables_dir))
+
+
 STAGING_VERSION_HISTORY_SQL = f"""
 WITH versions AS (
   SELECT s.* FROM (SELECT DISTINCT ingested_at AS run FROM weather_silver) d,
@@ -166,3 +189,38 @@ SELECT location_id, name, min(day) AS first_day, count(*) AS days, CAST(any_valu
 FROM lacking GROUP BY location_id, name
 """
 
+
+YEARLY_CLIMATE_INDICES_SQL = f"""
+WITH days AS (SELECT *, year(weather_date) AS y FROM ({enrich_observations_sql()}) e),
+spells AS (
+  SELECT city_name, y, is_rainy, count(*) AS n FROM (
+    SELECT *, weather_date - CAST(row_number() OVER (PARTITION BY city_name, y, is_rainy ORDER BY weather_date) AS INTEGER) AS stretch FROM days
+  ) s WHERE is_rainy IS NOT NULL GROUP BY city_name, y, is_rainy, stretch
+),
+sums AS (
+  SELECT a.city_name, a.y, sum(b.precipitation_mm) AS five FROM days a
+  JOIN days b ON b.city_name = a.city_name AND b.y = a.y AND b.weather_date BETWEEN a.weather_date AND a.weather_date + 4
+  GROUP BY a.city_name, a.y, a.weather_date HAVING count(b.precipitation_mm) = 5
+)
+SELECT city_name, CAST(y AS INTEGER) AS weather_year,
+  coalesce((SELECT max(n) FROM spells s WHERE s.city_name = d.city_name AND s.y = d.y AND NOT is_rainy), 0) AS longest_dry_spell,
+  coalesce((SELECT max(n) FROM spells s WHERE s.city_name = d.city_name AND s.y = d.y AND is_rainy), 0) AS longest_wet_spell,
+  (SELECT max(five) FROM sums s WHERE s.city_name = d.city_name AND s.y = d.y) AS max_5day_precipitation_mm,
+  avg(precipitation_mm) FILTER (WHERE is_rainy) AS wet_day_precipitation_mm,
+  count(*) FILTER (WHERE temperature_min_c < 0) AS frost_days, count(*) AS total_days
+FROM days d GROUP BY city_name, y
+"""
+
+MONTHLY_CLIMATE_ANOMALIES_SQL = f"""
+WITH mart AS ({monthly_city_summary_sql()}),
+pairs AS (
+  SELECT a.city_name, a.weather_month, count(*) AS other_years, any_value(a.total_days) AS total_days,
+         avg(b.avg_temp_c) AS normal_temp_c, any_value(a.avg_temp_c) AS t, avg(b.total_precipitation_mm) AS normal_precipitation_mm,
+         any_value(a.total_precipitation_mm) AS p, 1 + count(*) FILTER (WHERE b.avg_temp_c > a.avg_temp_c) AS warmth
+  FROM mart a JOIN mart b ON a.city_name = b.city_name AND month(a.weather_month) = month(b.weather_month) AND a.weather_month <> b.weather_month
+  GROUP BY a.city_name, a.weather_month
+)
+SELECT city_name, weather_month, other_years, total_days, normal_temp_c, round(t - normal_temp_c, 6) AS temp_anomaly_c, normal_precipitation_mm,
+       round(p - normal_precipitation_mm, 6) AS precipitation_anomaly_mm, CASE WHEN t IS NOT NULL THEN warmth END AS warm_rank
+FROM pairs
+"""
