@@ -29,7 +29,7 @@ from stratus.schemas import MART_COLUMNS, MART_KEYS, MART_METRICS, SILVER_COLUMN
 from stratus.sources import http
 from stratus.sources import lake as L
 from stratus.sources.tables import LOCATIONS
-from stratus.sources.versions import Versions
+from stratus.sources.versions import Versions, few_rows
 
 #: What became of a run date: one row if it was loaded, else one per reason and its locations.
 RUNS = "run_date string, status string, reason string, locations long"
@@ -203,7 +203,7 @@ def land_and_flatten(spark: SparkSession, lake: Lake, checked: DataFrame, run_da
 
 def record_run(spark: SparkSession, lake: Lake, run_date: str, status: str, reasons: dict[str | None, int]) -> None:
     """Keep what became of a run date, in place of what an earlier attempt left."""
-    rows = spark.createDataFrame([(run_date, status, reason, n) for reason, n in reasons.items()], RUNS)
+    rows = few_rows(spark, [(run_date, status, reason, n) for reason, n in reasons.items()], RUNS)
     lake.versions.replace(rows, "runs", "run_date", [run_date])
 
 

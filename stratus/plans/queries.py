@@ -405,9 +405,15 @@ def _latest_response_date(responses: DataFrame) -> str:
 
 
 def _latest_loadable_date(responses: DataFrame, registry: DataFrame) -> str | None:
-    dates = [r["run_date"] for r in responses.select("run_date").distinct().collect()]
-    loaded, _ = jobs.loadable_dates(jobs.run_payloads(responses, registry, dates))
-    return loaded[-1] if loaded else None
+    """The latest run date that can load. The newest are judged first, then twice as many each time."""
+    dates = sorted((r["run_date"] for r in responses.select("run_date").distinct().collect()), reverse=True)
+    first, more = 0, 1
+    while first < len(dates):
+        loaded, _ = jobs.loadable_dates(jobs.run_payloads(responses, registry, dates[first : first + more]))
+        if loaded:
+            return loaded[-1]
+        first, more = first + more, 2 * more
+    return None
 
 
 def flatten_daily_series(spark, tables_dir, run_date: str | None = None):
@@ -528,14 +534,6 @@ def incremental_monthly_summary(spark, tables_dir, run_date: str | None = None):
     return jobs.incremental_monthly_summary(spark, lake, s, run_date or _latest_run(s))
 
 
-def live_fetch_run(spark, tables_dir, transport=None):
-    """Fetch today's forecast for every registered location in parallel (see :mod:`stratus.sources.http`)."""
-    from stratus.sources import http
-
-    return http.fetch_all(bronze.request_urls(T.locations(spark, tables_dir)), transport=transport)
-
-
-
 # ---------------------------------------------------------------------------------------------
 # DuckDB text of the queries above, over views named like the recorded tables. They state what
 # each query returns, independently of the Spark plan, and the tests compare the two.

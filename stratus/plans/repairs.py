@@ -12,7 +12,7 @@ from stratus.plans import jobs
 from stratus.plans.models import mart_from_silver
 from stratus.schemas import PAYLOAD_MEASURES
 from stratus.settings import FORECAST_URL_TEMPLATE
-from stratus.sources.versions import WHOLE
+from stratus.sources.versions import WHOLE, few_rows
 
 # ---------------------------------------------------------------------------------------------
 # City names
@@ -80,7 +80,7 @@ def apply_redeliveries(spark: SparkSession, lake: jobs.Lake, responses: DataFram
     dates = [r.run_date for r in counting.where("redelivered").select("run_date").distinct().collect()]
     rows = B.flatten_judged(counting.where(F.col("run_date").isin(dates)))
     listed = {
-        "corrected_runs": spark.createDataFrame([(d,) for d in sorted(dates)], "run_date string"),
+        "corrected_runs": few_rows(spark, [(d,) for d in sorted(dates)], "run_date string"),
         "bad_redeliveries": B.quarantined(judged.where("redelivered")),
     }
     changes = {"silver": (lake.write_silver(rows), dates)}

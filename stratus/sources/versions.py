@@ -15,6 +15,7 @@ versions that nobody needs any more can be cleared by age.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -32,6 +33,13 @@ WHOLE = "all"
 _GONE = "none"
 
 
+def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of a few rows in one partition, made without starting Python workers."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
@@ -103,8 +111,8 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
 
     def _record(self, spark: SparkSession, entries: list[tuple[str, str, str]]) -> int:
         version = self.newest(spark) + 1
-        log = spark.createDataFrame(sorted(set(entries)), "name string, part string, write string")
-        log.coalesce(1).write.mode("append").parquet(f"{self.log}/version={version}")
+        log = few_rows(spark, sorted(set(entries)), "name string, part string, write string")
+        log.write.mode("append").parquet(f"{self.log}/version={version}")
         return version
 
     def replace(self, rows: DataFrame, table: str, part: Column | str | None = None, parts: Iterable[str] | None = None) -> int:
