@@ -23,6 +23,8 @@ from stratus.plans.models import (
 from stratus.plans.queries import replay_into, seeded_lake
 from stratus.schemas import MART_COLUMNS, MART_METRICS
 from stratus.sources import tables as T
+from stratus.sources.compaction import compact
+from stratus.sources.lake import typed_silver
 from stratus.sources.recorded import recorded_fetch
 
 
@@ -113,6 +115,20 @@ def publish_lake_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts[0].unionByName(marts[1]).unionByName(marts[2])
 
 
+def compact_silver_history(spark: SparkSession, tables_dir: str, most_bytes: int = 128 << 20) -> DataFrame:
+    """All silver rows, read back after the files of single runs were merged by month.
+
+    The lake's table ``merged_months`` tells how many files each month had before and has now.
+    """
+    lake, silver = jobs.Lake.fresh(spark, "compact"), T.silver(spark, tables_dir)
+    run_dates = [r[0] for r in silver.select("ingested_at").distinct().collect()]
+    keyed = typed_silver(silver).withColumn("part", F.col("ingested_at"))
+    daily = lake.versions.write_files(keyed, "silver", F.col("part"), dict.fromkeys(run_dates, 1))
+    lake.versions.commit(spark, {"silver": (daily, run_dates)})
+    lake.versions.replace(compact(spark, lake.versions, "silver", most_bytes), "merged_months")
+    return lake.silver(spark)
+
+
 def plan_repair_requests(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """Requests that would refill lacking days before ``run_date`` (default: the latest in silver)."""
     silver = T.silver(spark, tables_dir)

@@ -20,6 +20,7 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,16 +93,43 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
         ``part`` says which part a row belongs to, by default the whole table. Rows of one part come
         together in few files, and files hold several small parts.
         """
-        folder = f"w{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         key = F.col(part) if isinstance(part, str) else F.lit(WHOLE) if part is None else part
         keyed = rows.withColumn("part", F.coalesce(key.cast("string"), F.lit("")))
-        keyed.hint("rebalance", "part").sortWithinPartitions("part").write.parquet(f"{self.root}/{table}/write={folder}")
+        return self._put(keyed.hint("rebalance", "part"), table)
+
+    def write_files(self, keyed: DataFrame, table: str, group: Column, files: Mapping[str, int]) -> str:
+        """Store rows that name their ``part`` like :meth:`write`, with a number of files for each ``group``.
+
+        Files hold rows of one group only. Rows of groups that ``files`` lacks are left out.
+        """
+        ends = list(accumulate(files.values(), initial=0))
+        plan = few_rows(keyed.sparkSession, [(g, first, n) for (g, n), first in zip(files.items(), ends)], "_group string, _first int, _files int")
+        place = F.col("_first") + F.pmod(F.xxhash64(*keyed.columns), "_files").cast("int")
+        # One row per group, such as a month, so few enough for every task.
+        dealt = keyed.join(F.broadcast(plan), group == F.col("_group")).repartitionById(max(1, ends[-1]), place)
+        return self._put(dealt.drop("_group", "_first", "_files"), table)
+
+    def _put(self, keyed: DataFrame, table: str) -> str:
+        folder = f"w{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        keyed.sortWithinPartitions("part").write.parquet(f"{self.root}/{table}/write={folder}")
         return folder
 
+    def live_rows(self, spark: SparkSession, table: str) -> DataFrame:
+        """All rows of the version in force with their ``part``, the ``file`` that holds them and ``file_size``."""
+        current = [(part, write) for (name, part), write in self.parts(spark).items() if name == table]
+        entries = few_rows(spark, current, "part string, write string")
+        file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size")]
+        stored = spark.read.parquet(f"{self.root}/{table}").select("*", *file)
+        return stored.join(F.broadcast(entries), ["part", "write"], "left_semi").drop("write")
+
     def stored(self, spark: SparkSession, table: str, folder: str) -> DataFrame:
         """The rows of one folder, committed or not."""
         return spark.read.parquet(f"{self.root}/{table}/write={folder}").drop("part")
 
+    def stored_parts(self, spark: SparkSession, table: str, folder: str) -> list[str]:
+        """The parts that have rows in a folder."""
+        return [r.part for r in spark.read.parquet(f"{self.root}/{table}/write={folder}").select("part").distinct().collect()]
+
     def commit(self, spark: SparkSession, replaced: Mapping[str, tuple[str, Iterable[str]]]) -> int:
         """Put stored rows in force: for every table, the folder and the parts that it replaces.
 
@@ -120,8 +148,7 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
         spark = rows.sparkSession
         folder = self.write(rows, table, part)
         if parts is None:
-            stored = spark.read.parquet(f"{self.root}/{table}/write={folder}")
-            parts = [WHOLE] if part is None else [r.part for r in stored.select("part").distinct().collect()]
+            parts = [WHOLE] if part is None else self.stored_parts(spark, table, folder)
         return self.commit(spark, {table: (folder, parts)})
 
     def restore(self, spark: SparkSession, version: int) -> int:

@@ -9,6 +9,7 @@ from stratus import settings
 from stratus.plans import jobs, repairs
 from stratus.plans.models import mart_from_silver
 from stratus.schemas import SILVER
+from stratus.sources.compaction import compact, file_sizes
 from stratus.sources.versions import Versions
 
 DAY = "day"
@@ -102,3 +103,41 @@ def test_a_table_that_fails_to_build_stays_readable(spark):
     assert found(L.publish_table(table(spark, ("b", 3)), "marts", "t_published", folder)) == [("b", 3)]
     other = L.publish_table(table(spark, ("b", 3)).withColumn("more", F.lit("x")), "marts", "t_published", folder)
     assert found(other) == [("b", 3, "x")]
+
+
+def test_files_of_a_month_are_merged_once(spark):
+    lake = jobs.Lake.fresh(spark, "t-compact")
+    runs = [silver(spark, (None, "2024-01-01", 0.1, run), (None, "2024-01-01", 0.1, run)) for run in ("2024-01-02", "2024-01-03", "2024-02-01")]
+    for run in runs:
+        lake.replace_silver(run)
+    whole = found(lake.silver(spark))
+    merged = compact(spark, lake.versions, "silver")
+    assert found(merged) == [("2024-01", 2, 1), ("2024-02", 1, 1)]
+    assert found(lake.silver(spark)) == whole
+    version = lake.versions.newest(spark)
+    assert found(compact(spark, lake.versions, "silver")) == [("2024-01", 1, 1), ("2024-02", 1, 1)]
+    assert lake.versions.newest(spark) == version
+    lake.replace_silver(silver(spark, ("B", "2024-01-01", 7.0, "2024-01-03")))
+    assert found(lake.silver(spark)) == found(runs[0].unionAll(runs[2]).unionAll(silver(spark, ("B", "2024-01-01", 7.0, "2024-01-03"))))
+    assert found(compact(spark, lake.versions, "silver"))[0] == ("2024-01", 2, 1)
+
+
+def test_a_large_month_keeps_several_files_and_a_stopped_merge_changes_nothing(spark, monkeypatch):
+    lake = jobs.Lake.fresh(spark, "t-compact-large")
+    rows = silver(spark, *[(f"C{i}", "2024-01-01", float(i), f"2024-01-{i % 9 + 1:02}") for i in range(900)])
+    days = {f"2024-01-{day:02}": 1 for day in range(1, 10)}
+    store = lake.versions
+    store.commit(spark, {"silver": (store.write_files(rows.withColumn("part", F.col("ingested_at")), "silver", F.col("part"), days), days)})
+    monkeypatch.setattr(Versions, "commit", lambda *_: pytest.fail("stopped before the switch"))
+    with pytest.raises(pytest.fail.Exception):
+        compact(spark, store, "silver")
+    monkeypatch.undo()
+    assert found(lake.silver(spark)) == found(rows)
+    size = file_sizes(spark, store, "silver").first()
+    assert size.files == 9
+    ((_, before, after),) = found(compact(spark, store, "silver", most_bytes=size.bytes // 3))
+    assert before == 9 and 1 < after < 9
+    assert found(lake.silver(spark)) == found(rows)
+    version = store.newest(spark)
+    compact(spark, store, "silver", most_bytes=size.bytes // 3)
+    assert store.newest(spark) == version
