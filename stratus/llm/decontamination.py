@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.text import hash_words, pieces
+from stratus.settings import checkpoint_root
 
 _FLAGS = 20
 
@@ -94,7 +96,9 @@ class BenchmarkIndex:
     def _verified(self, slot: int, passage: str) -> bool:
         """Whether a passage holds the item: most of its shingles, and words of question and answer.
 
-        The answer is the last sentence or line of an item that has several, else its last word.
+        The answer is the last sentence or line of an item that has several, else its last word. At
+        least one word of either side must be there. The item's last word also counts where the text
+        goes on without a space after it, if the word before it is in place too.
         """
         words = _words(self.texts[slot])
         n = min(self.shingle, len(words))
@@ -106,7 +110,10 @@ class BenchmarkIndex:
         parts = [p for p in re.split(r"(?<=[.?!:\n])\s+", self.texts[slot]) if p.strip()]
         answer = len(_words(parts[-1])) if len(parts) > 1 else 1
         known = set(present)
-        return all(sum(w in known for w in side) >= self.overlap * len(side) - 1 for side in (words[:-answer], words[-answer:]))
+        if b" " + b" ".join(words[-2:]) in joined:
+            known.add(words[-1])
+        sides = [side for side in (words[:-answer], words[-answer:]) if side]
+        return all(sum(w in known for w in side) >= max(1, self.overlap * len(side) - 1) for side in sides)
 
     def search(self, texts: pa.Array) -> list[list[int]]:
         """The ids, ascending, of the items found in each whole text."""
@@ -145,9 +152,7 @@ class BenchmarkIndex:
         return [sorted(f) for f in found]
 
 
-def _finder(spark, index: BenchmarkIndex, column: Column) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-
+def _finder(shared: Broadcast[BenchmarkIndex], column: Column) -> Column:
     @F.arrow_udf("array<long>")
     def find(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
@@ -165,13 +170,19 @@ def with_items_found(docs: DataFrame, benchmark: DataFrame, index_bytes: int = 1
     An item is contained if one passage holds at least 0.8 of its five-word shingles, whatever the
     case of A-Z and the white space. NULL and empty texts contain none, and items without words or
     without an id are never found. A benchmark of more than ``index_bytes`` of text is searched in
-    several indexes of that size, so what is sent to every task stays bounded.
+    several indexes of that size, one after another, so a task holds one of them at a time. What is
+    found is stored in between, in the shared checkpoint folder.
     """
+    spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     parts = pieces(items, index_bytes)
     result = docs.withColumn("items_found", F.array().cast("array<long>"))
     for k in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k)
-        index = BenchmarkIndex([(r.item_id, r.text) for r in chosen.collect()])
-        result = result.withColumn("items_found", F.array_sort(F.array_union("items_found", _finder(docs.sparkSession, index, F.col("text")))))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex([(r.item_id, r.text) for r in chosen.collect()]))
+        result = result.withColumn("items_found", F.array_sort(F.array_union("items_found", _finder(shared, F.col("text")))))
+        if parts > 1:
+            checkpoint_root(spark)
+            result = result.checkpoint()
+            shared.unpersist()
     return result

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from html import unescape
 
@@ -27,7 +27,6 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_STATE = re.compile(r"\b(?:has|with|no|is)[-_]\S+")
 
 #: Elements inside a line of text; every other element begins and ends a block.
 _INLINE = frozenset(
@@ -44,42 +43,61 @@ _ENDS_ASIDE = frozenset("p div h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre f
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 _CONTENT_TAGS, _PROSE_TAGS = frozenset(("article", "main")), frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption li dd td".split())
-_BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button".split())
-_CONTENT_NAMES = re.compile(r"\b(?:article|content|entry|main|post|story|text)\b")
+_BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog button".split())
+#: Words that name an element's purpose, alone or joined by hyphens ("site-header", "entry-content").
+_CONTENT_NAMES = frozenset("article content entry main post story text".split())
 _BOILERPLATE_NAMES = re.compile(
-    r"\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|sidebar|side|widgets?|nav\w*|menus?"
-    r"|breadcrumbs?|footer|masthead|comments?|replies|reply|respond|disqus|share|sharing|social|related|recommend\w*|pag(?:er|ination)|popup|modal|toolbar|search|login|complementary|contentinfo)\b"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w+|sidebar|side|widgets?|nav\w*|menus?"
+    r"|breadcrumbs?|footer|masthead|comments?|replies|reply|respond|disqus|share|sharing|social|related|recommend\w*|pag(?:er|ination)|popup|modal|toolbar|search|login|complementary|contentinfo"
 )
+#: Beginnings of class names that say what an element is about, or what state it is in, and not what it is.
+_ABOUT = re.compile(r"(?:category|tag|topic|author|format|status|type|has|with|no|is)[-_]")
 
-#: Weights of the classifier, as log odds of content.
+#: Weights of the classifier, as log odds of content. What an element is named decides, unless all
+#: around it speaks against it; length and links only lean to one side.
 _INSIDE_CONTENT, _INSIDE_BOILERPLATE, _PROSE, _PER_WORD, _MOST_WORDS, _LINKED = 6.0, -14.0, 1.0, 0.05, 30, -3.0
 #: Capacities of smoothness edges: to the block before, and to the one before in the same container.
-_ADJACENT, _SAME_CONTAINER = 0.5, 0.5
+#: Two neighbours on either side outweigh the links of a line, but not a name.
+_ADJACENT, _SAME_CONTAINER = 0.5, 1.0
+#: A form that holds this share of the page's other text is wrapped around the page, not filled in.
+_WRAPS = 0.5
 
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text without a block element in it, its container and its log odds of content."""
+    """A run of text without a block element in it, its container, its log odds of content and the outermost form around it."""
 
     text: str
     container: int
     odds: float
+    form: int = 0
+
+
+def _purpose(name: str) -> tuple[bool, bool]:
+    """Whether one class name, id or role speaks of content, and whether of boilerplate; of both is of neither."""
+    if _ABOUT.match(name):
+        return False, False
+    words = name.replace("_", "-").split("-")
+    content, boilerplate = any(w in _CONTENT_NAMES for w in words), any(map(_BOILERPLATE_NAMES.fullmatch, words))
+    wraps_both = content and boilerplate and words[-1] in ("wrap", "wrapper", "container", "outer", "inner")
+    return content and not wraps_both, boilerplate and not wraps_both
 
 
 @lru_cache(maxsize=4096)
 def _hints(tag: str, attributes: str, in_content: bool) -> tuple[bool, bool]:
-    """Whether an element is named as content, and whether as boilerplate."""
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    names = _STATE.sub(" ", names).replace("_", " ")
-    page_header = not in_content and (tag == "header" or "header" in names.split())
-    boilerplate = tag in _BOILERPLATE_TAGS or page_header or (tag not in ("html", "body") and bool(_BOILERPLATE_NAMES.search(names)))
-    return tag in _CONTENT_TAGS or bool(_CONTENT_NAMES.search(names)), boilerplate
+    """Whether an element is named as content, and whether as boilerplate. Forms are judged by what they hold."""
+    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split()
+    found = [_purpose(name) for name in names]
+    page_header = not in_content and (tag == "header" or any("header" in name.replace("_", "-").split("-") for name in names if not _ABOUT.match(name)))
+    named = tag not in ("html", "body", "form") and any(boilerplate for _, boilerplate in found)
+    return tag in _CONTENT_TAGS or any(content for content, _ in found), tag in _BOILERPLATE_TAGS or page_header or named
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks of text of a page, in order, with their costs."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, bool, int]] = [("", 0, False, False, 0)]
+    plain: list[int] = []  # words of each block that isn't named boilerplate
     text: list[str] = []
     linked = at = elements = 0
     aside = 0  # where in the stack an element of _ASIDE is open, else 0
@@ -88,11 +106,12 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         words = "".join(text).split()
         if words:
-            tag, container, content, boilerplate = next(e for e in reversed(stack[: aside or None]) if e[0] not in _INLINE)
+            tag, container, content, boilerplate, form = next(e for e in reversed(stack[: aside or None]) if e[0] not in _INLINE)
             joined = " ".join(words)
             odds = _PER_WORD * min(len(words), _MOST_WORDS) + _LINKED * min(1.0, linked / len(joined))
             odds += _PROSE * (tag in _PROSE_TAGS) + _INSIDE_CONTENT * content + _INSIDE_BOILERPLATE * boilerplate
-            found.append(Block(joined, container, odds))
+            found.append(Block(joined, container, odds, form))
+            plain.append(0 if boilerplate else len(words))
         text.clear()
         linked = 0
 
@@ -148,16 +167,23 @@ def blocks(html: str) -> list[Block]:
             while stack[-1][0] in _INLINE or stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(tag, ()):
                 stack.pop()
         elements += 1
-        _, parent, content, boilerplate = stack[-1]
+        _, parent, content, boilerplate, form = stack[-1]
         if inline:
             own = _hints(tag, m["attributes"], content) if m["attributes"] and tag == "span" else (False, False)
         else:
             own = _hints(tag, m["attributes"], content)
         container = parent if inline or tag in _PROSE_TAGS else elements
-        stack.append((tag, container, content or own[0], boilerplate or own[1]))
+        stack.append((tag, container, content or own[0], boilerplate or own[1], form or elements * (tag == "form")))
     say(html[at:])
     flush()
-    return found
+    held: dict[int, int] = defaultdict(int)
+    for block, words in zip(found, plain, strict=True):
+        held[block.form] += words
+    filled_in = {form for form, words in held.items() if form and words < _WRAPS * sum(plain)}
+    return [
+        replace(block, odds=block.odds + _INSIDE_BOILERPLATE) if words and block.form in filled_in else block
+        for block, words in zip(found, plain, strict=True)
+    ]
 
 
 def content_side(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -14,11 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")  # and number signs such as ½, which letters() takes out
+
+
+def letters(text: str) -> Counter[str]:
+    """The runs of letters of a text in lower case, counted."""
+    counts = Counter(_LETTERS.findall(text.lower()))
+    for word in [word for word in counts if not word.isalpha()]:
+        times = counts.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            counts[part] += times
+    return counts
 
 
 @dataclass(frozen=True)
@@ -54,7 +64,7 @@ class Identifier:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its share of the probability."""
-        counts = Counter(_LETTERS.findall((text or "").lower()))
+        counts = letters(text or "")
         languages = self.model.languages
         if not counts or not languages:
             return UNDETERMINED, 0.0
@@ -79,15 +89,16 @@ def _log_frequencies(counts: np.ndarray, smoothing: float) -> np.ndarray:
     return np.log((counts + smoothing) / (counts.sum(0) + smoothing * max(1, len(counts))))
 
 
-def fit(labelled: DataFrame, most_rows: int = 4_000, most_words: int = 50_000, longest: int = 4, smoothing: float = 0.1) -> LanguageModel:
+def fit(labelled: DataFrame, key: Column | None = None, most_rows: int = 4_000, longest: int = 4, smoothing: float = 0.1) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows where either is NULL teach nothing.
 
-    The model is a classifier fitted on at most ``most_rows`` labelled rows, spread evenly over
-    the languages and picked by a hash of the text. Words are counted in Spark, per language. The model keeps the ``most_words`` most frequent words, so it has a
-    fixed largest size and can be sent to every task.
+    The model is a classifier fitted on about ``most_rows`` labelled rows, spread evenly over the
+    languages and picked by a hash of ``key``, or else of the text. With a key that differs between
+    rows, copies of a text are picked one by one, like any other row. Words are counted in Spark, per
+    language, and the model keeps them all: its size is bounded by the rows it learns from.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    per_language = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    taught = labelled.select("text", "lang", F.xxhash64(F.col("text") if key is None else key).alias("_picked_by")).where("text is not null and lang is not null")
+    per_language = {r.lang: r.n for r in taught.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(per_language)
     if not languages:
         return LanguageModel((), {}, {}, np.zeros((0, 0)), longest)
@@ -95,29 +106,28 @@ def fit(labelled: DataFrame, most_rows: int = 4_000, most_words: int = 50_000, l
     picked = F.lit(False)
     for lang, n in per_language.items():
         limit = int(min(1.0, share / n) * 2**32)
-        picked |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(2**32)) < limit)
+        picked |= (F.col("lang") == lang) & (F.pmod("_picked_by", F.lit(2**32)) < limit)
     words = (
-        rows.where(picked)
+        taught.where(picked)
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
         .groupBy("word", "lang")
         .agg(F.count("*").alias("n"))
         .groupBy("word")
         .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"))
         .orderBy(F.desc("total"), "word")
-        .limit(most_words)
     )
     found = words.toPandas()
     counts = np.array([[c.get(lang, 0) for lang in languages] for c in found.counts], float).reshape(-1, len(languages))
     padded = [f" {word} " for word in found.word]
     tables, ngrams = [_log_frequencies(counts, smoothing)], {}
     for n in range(1, longest + 1):
-        parts = [(word[i : i + n], k) for k, word in enumerate(padded) for i in range(len(word) + 1 - n)]
-        keys, at = np.unique([part for part, _ in parts], return_inverse=True)
-        sums = np.zeros((len(keys), len(languages)))
-        np.add.at(sums, at, counts[[k for _, k in parts]])
-        kept = [i for i in np.argsort(-sums.sum(1), kind="stable")[:most_words] if keys[i] != " "]
-        ngrams |= {str(keys[i]): row for row, i in enumerate(kept, sum(map(len, tables)))}
-        tables.append(_log_frequencies(sums[kept], smoothing))
+        rows: dict[str, int] = {}
+        parts = [(rows.setdefault(part, len(rows)), k) for k, word in enumerate(padded) for i in range(len(word) + 1 - n) if (part := word[i : i + n]) != " "]
+        row, word = np.array(parts, np.int64).reshape(-1, 2).T
+        sums = np.stack([np.bincount(row, column[word], len(rows)) for column in counts.T], 1)
+        first = sum(map(len, tables))
+        ngrams |= {part: first + k for part, k in rows.items()}
+        tables.append(_log_frequencies(sums, smoothing))
     return LanguageModel(tuple(languages), {word: k for k, word in enumerate(found.word)}, ngrams, np.concatenate(tables), longest)
 
 

@@ -134,6 +134,23 @@ def _dealt(index: PostingLists, query: bool):
     return deal
 
 
+def _nearest_of(q: np.ndarray, x: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, node and score of the ``k`` best rows of ``x`` for each query; of equal scores, the smaller nodes.
+
+    The first product only tells which rows can be among the best; these are scored again, alike
+    for all, so that equal vectors of numbers get equal scores.
+    """
+    rough = q @ x.T
+    last = np.partition(rough, -min(k, len(x)), axis=1)[:, -min(k, len(x))]
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+    rows, columns = np.nonzero(rough >= (last - slack)[:, None])
+    scores = np.concatenate([np.einsum("nd,nd->n", q[rows[i : i + 65536]], x[columns[i : i + 65536]]) for i in range(0, len(rows), 65536)])
+    order = np.lexsort((nodes[columns], -scores, rows))
+    rows = rows[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[kept], nodes[columns[order]][kept], scores[order][kept]
+
+
 def _search(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best of one piece of a list for each query that visits it."""
     found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -142,9 +159,8 @@ def _search(postings: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         nodes, asked = np.asarray(postings["node"]), np.asarray(queries["node"])
         parts = []
         for i in range(0, len(q), 256):
-            best = _best(q[i : i + 256] @ x.T, k)
-            scores = np.einsum("qd,qkd->qk", q[i : i + 256], x[best])
-            parts.append((np.repeat(asked[i : i + 256], best.shape[1]), nodes[best].ravel(), scores.ravel()))
+            rows, near, scores = _nearest_of(q[i : i + 256], x, nodes, k)
+            parts.append((asked[i : i + 256][rows], near, scores))
         found = [np.concatenate(c) for c in zip(*parts, strict=True)]
     return pa.table(dict(zip(("query", "near", "score"), map(pa.array, found), strict=True)))
 

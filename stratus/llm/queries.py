@@ -31,7 +31,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language, learning from two thirds of them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
-    model = language_id.fit(docs.where("not held_out"))
+    model = language_id.fit(docs.where("not held_out"), F.col("doc_id"))
     return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.llm import decontamination, language_id, mixing, quality, repeats
 from stratus.llm.text import word_count
@@ -151,3 +153,22 @@ def test_quality_separates_classes_and_takes_odd_rows(spark):
     assert all((r.quality_score >= 0.3) == bool(r.quality) for r in got if r.quality is not None)
     unfitted = quality.fit(docs.where("quality > 5"))
     assert np.allclose([r.quality_score for r in quality.score(docs, unfitted).collect()], 0.5)
+
+
+def test_another_answer_is_no_benchmark_leak():
+    question = "Which river runs through the old town and then past the mill into the sea?"
+    index = decontamination.BenchmarkIndex([(1, f"{question} Danube"), (2, "one two three four five six seven eight nine. Ten.")])
+    texts = [f"{question} Danube", f"{question} Thames", f"{question} danubeAnd so on", "one two three four five six seven eight nine. ten.Next", question]
+    assert index.search(pa.array(texts)) == [[1], [], [1], [2], []]
+
+
+def test_number_signs_are_no_letters(spark):
+    model = language_id.fit(spark.createDataFrame([("the cat", "en"), ("der Hund", "de")], "text string, lang string"))
+    known = language_id.Identifier(model)
+    assert known.identify("² ½ 7") == ("und", 0.0) and known.identify("der²")[0] == "de"
+
+
+def test_copies_are_picked_like_other_rows_and_all_words_are_kept(spark):
+    rows = [(i, "copy", "en") for i in range(3000)] + [(i, f"wort{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}", "de") for i in range(3000, 3600)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id"), most_rows=1200)
+    assert "copy" in model.words and len(model.words) == 601

@@ -122,3 +122,38 @@ def test_pairs_after_a_frequent_word_count_all_texts(spark, part_bytes):
     for j in range(40):
         assert got[1000 + j] == pytest.approx(alone(0) + alone(200) + math.log10(4.9 / 200) + math.log10(4.9 / 5), abs=0.001)
     assert got[2000] == pytest.approx(alone(0) + alone(200) + math.log10(0.1 * 40 / 200) + alone(0) + alone(200), abs=0.001)
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    rng = np.random.default_rng(3)
+    x = np.unique(rng.integers(0, 2, (3000, 12)), axis=0).astype(float)[1:]
+    rng.shuffle(x)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 20).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for q in range(0, len(x), 50):
+        scores = x @ x[q]
+        assert got[q] == [(i, scores[i]) for i in sorted(set(range(len(x))) - {q}, key=lambda i: (-scores[i], i))[:20]]
+
+
+ARTICLE = "<article class='{}'><h1>Title</h1><p>One paragraph of an article that goes on for a while.</p><p>And its end.</p></article>"
+TOLD = "Title One paragraph of an article that goes on for a while. And its end."
+
+
+@pytest.mark.parametrize(
+    "html",
+    [f"<form id=page>{'<nav>Menu</nav>'}{ARTICLE.format('')}<footer>Foot</footer></form>", f"<div class='content-sidebar-wrap'>{ARTICLE.format('')}<div class=sidebar>Side</div></div>"]
+    + [ARTICLE.format(f"post {name}") for name in ("category-social", "category-search", "category-reply", "tag-search")]
+    + [f"{ARTICLE.format('')}<form class=signup><p>Leave your address here</p></form><div class='site-footer'>Foot</div>"],
+)
+def test_articles_survive_what_is_around_them(html):
+    assert extraction.main_text(html) == TOLD
+
+
+def test_the_cut_decides_lines_that_could_be_either():
+    link, prose = "<p><a href=x>The whole schedule is here</a></p>", "<p>A sentence of plain prose that nobody would take for a menu.</p>"
+    odds = [block.odds for block in extraction.blocks(f"<div>{prose}{link}{prose}</div>")]
+    assert odds[1] < 0 < odds[0]
+    assert "schedule" in extraction.main_text(f"<div>{prose}{link}{prose}</div>")
+    assert "schedule" not in extraction.main_text(f"<div>{link * 5}</div><div>{prose}</div>")
