@@ -16,7 +16,7 @@ from stratus.settings import new_work_dir
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without text or without a letter."""
-    found = language_id.identify(docs, language_id.fit(docs))
+    found = language_id.identify(docs, language_id.fit(docs, F.col("doc_id")))
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
