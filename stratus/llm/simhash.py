@@ -137,7 +137,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs.where("doc_id is not null"), shingle).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    found = connected_components(links(distinct))
+    # Few bytes, but each fingerprint is about to become 64 rows: spread them over all tasks first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = connected_components(links(distinct.repartition(tasks, "node")))
     labels = distinct.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
