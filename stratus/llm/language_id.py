@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.settings import checkpoint_root
+
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")  # and number signs such as ½, which letters() takes out
 
@@ -89,6 +91,13 @@ def _log_frequencies(counts: np.ndarray, smoothing: float) -> np.ndarray:
     return np.log((counts + smoothing) / (counts.sum(0) + smoothing * max(1, len(counts))))
 
 
+def _counts(counted: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct parts of ``part, lang, n``, in order, and their counts with a column per language."""
+    sums = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)) for lang in languages]
+    found = counted.groupBy("part").agg(F.array(*sums).alias("counts")).orderBy("part").toArrow()
+    return found["part"].to_pylist(), np.asarray(found["counts"].combine_chunks().flatten(), float).reshape(-1, len(languages))
+
+
 def fit(labelled: DataFrame, key: Column | None = None, most_rows: int = 4_000, longest: int = 4, smoothing: float = 0.1) -> LanguageModel:
     """Learn from columns ``text`` and ``lang``; rows where either is NULL teach nothing.
 
@@ -107,28 +116,20 @@ def fit(labelled: DataFrame, key: Column | None = None, most_rows: int = 4_000,
     for lang, n in per_language.items():
         limit = int(min(1.0, share / n) * 2**32)
         picked |= (F.col("lang") == lang) & (F.pmod("_picked_by", F.lit(2**32)) < limit)
-    words = (
-        taught.where(picked)
-        .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
-        .groupBy("word", "lang")
-        .agg(F.count("*").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"))
-        .orderBy(F.desc("total"), "word")
-    )
-    found = words.toPandas()
-    counts = np.array([[c.get(lang, 0) for lang in languages] for c in found.counts], float).reshape(-1, len(languages))
-    padded = [f" {word} " for word in found.word]
+    checkpoint_root(labelled.sparkSession)
+    every_word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
+    counted = taught.where(picked).select("lang", every_word.alias("part")).groupBy("part", "lang").agg(F.count("*").alias("n")).checkpoint()
+    words, counts = _counts(counted, languages)
     tables, ngrams = [_log_frequencies(counts, smoothing)], {}
+    padded = F.concat(F.lit(" "), "part", F.lit(" "))
     for n in range(1, longest + 1):
-        rows: dict[str, int] = {}
-        parts = [(rows.setdefault(part, len(rows)), k) for k, word in enumerate(padded) for i in range(len(word) + 1 - n) if (part := word[i : i + n]) != " "]
-        row, word = np.array(parts, np.int64).reshape(-1, 2).T
-        sums = np.stack([np.bincount(row, column[word], len(rows)) for column in counts.T], 1)
+        starts = F.sequence(F.lit(1), F.length(padded) + 1 - n)
+        inside = counted.where(F.length(padded) >= n).select("lang", "n", F.explode(F.transform(starts, lambda i: F.substring(padded, i, F.lit(n)))).alias("part"))
+        parts, counts = _counts(inside.where("part != ' '"), languages)
         first = sum(map(len, tables))
-        ngrams |= {part: first + k for part, k in rows.items()}
-        tables.append(_log_frequencies(sums, smoothing))
-    return LanguageModel(tuple(languages), {word: k for k, word in enumerate(found.word)}, ngrams, np.concatenate(tables), longest)
+        ngrams |= {part: first + row for row, part in enumerate(parts)}
+        tables.append(_log_frequencies(counts, smoothing))
+    return LanguageModel(tuple(languages), {word: row for row, word in enumerate(words)}, ngrams, np.concatenate(tables), longest)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
