@@ -115,7 +115,8 @@ def links(prints: DataFrame, most_members: int = 16384) -> DataFrame:
     """
     spread = _variants(prints, "fingerprint", 32, "node", "fingerprint")
     shared = spread.groupBy("variant").agg(F.count("*").alias("members")).where("members > 1")
-    grouped = spread.join(shared, "variant")
+    # Each fingerprint has become 64 rows, which size estimates miss: never send either side to every task.
+    grouped = spread.join(shared.hint("merge"), "variant")
     small = grouped.where(F.col("members") <= most_members)
     large = grouped.where(F.col("members") > most_members).select(
         "node", "fingerprint", F.col("variant").alias("first"),

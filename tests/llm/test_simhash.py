@@ -66,3 +66,9 @@ def test_empty_table_and_first_rows(spark):
     assert simhash.near_duplicates(docs).count() == 0
     docs = spark.createDataFrame([(2, "a b c"), (1, "a b c"), (3, None), (4, "")], "doc_id long, text string")
     assert sorted(r.doc_id for r in simhash.keep_first(docs).collect()) == [1, 3]
+
+
+def test_variants_are_not_collected_to_be_sent_to_every_task(spark):
+    prints = spark.range(50).selectExpr("id as node", "xxhash64(id) as fingerprint")
+    plan = simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
