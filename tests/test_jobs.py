@@ -15,6 +15,7 @@ from stratus.operators.checks import ChecksFailed
 from stratus.plans import jobs
 from stratus.plans import queries as Q
 from stratus.plans.models import mart_from_silver, monthly_city_summary_sql, stage_observations
+from stratus.schemas import SILVER
 from stratus.sources import lake as L
 from stratus.sources import tables as T
 
@@ -174,3 +175,9 @@ def test_staging_as_of_ignores_later_runs(spark, small):
     got = jobs.staging_as_of(silver, cutoff)
     assert rows(got) == rows(stage_observations(silver.where(F.col("ingested_at") <= cutoff)))
     assert rows(jobs.staging_as_of(silver, runs[-1])) == rows(stage_observations(silver))
+
+
+def test_mart_shuffles_silver_once(spark):
+    silver = spark.createDataFrame([("Here", "2025-01-01", 9.0, 1.0, 0.0, 5.0, "2025-01-02")], SILVER)
+    plan = mart_from_silver(silver)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
