@@ -24,7 +24,7 @@ from stratus.operators.checks import ChecksFailed, check_report, failed_rows
 from stratus.operators.cleaning import keep_latest
 from stratus.operators.flatten import flatten_series
 from stratus.plans import views
-from stratus.plans.models import enrich_observations, monthly_city_summary, stage_observations
+from stratus.plans.models import enrich_observations, mart_from_silver, monthly_city_summary, stage_observations
 from stratus.schemas import MART_COLUMNS, MART_KEYS, MART_METRICS, SILVER_COLUMNS, STAGING_COLUMNS
 from stratus.sources import http
 from stratus.sources import lake as L
@@ -117,7 +117,7 @@ def publish_models(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFram
     L.publish_view(spark, st_layer, st_name, views.staging_view_sql(lake.silver_sql()))
     L.publish_view(spark, en_layer, en_name, views.enriched_view_sql(L.qualified(st_layer, st_name)))
     mart = L.publish_table(
-        monthly_city_summary(enrich_observations(stage_observations(lake.silver(spark)))),
+        mart_from_silver(lake.silver(spark)),
         settings.MART_LAYER,
         settings.MART_TABLE,
         lake.table(settings.MART_TABLE),
