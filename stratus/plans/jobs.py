@@ -426,11 +426,11 @@ def incremental_monthly_summary(spark: SparkSession, lake: Lake, silver: DataFra
     """
     path = lake.table("mart_incremental")
     before = silver.where(F.col("ingested_at") < F.lit(run_date))
-    store_partitioned(monthly_city_summary(enrich_observations(stage_observations(before))), path, "weather_month")
+    store_partitioned(mart_from_silver(before), path, "weather_month")
     new_rows = silver.where(F.col("ingested_at") == F.lit(run_date))
     touched = _touched_months(new_rows)
     upto = silver.where(F.col("ingested_at") <= F.lit(run_date))
-    recomputed = monthly_city_summary(enrich_observations(stage_observations(_within(upto, touched))))
+    recomputed = mart_from_silver(_within(upto, touched))
     months = _month_list(touched)
     stored = spark.read.parquet(path).where(F.col("_partition_month").isin(months)).select(*MART_COLUMNS)
     kept = stored.join(touched, MART_KEYS, "left_anti")
