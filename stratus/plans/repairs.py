@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import bronze as B
 from stratus.plans import jobs
-from stratus.plans.models import mart_from_silver
-from stratus.schemas import PAYLOAD_MEASURES
+from stratus.schemas import MART_COLUMNS, PAYLOAD_MEASURES
 from stratus.settings import FORECAST_URL_TEMPLATE
 from stratus.sources.versions import WHOLE, few_rows
 
@@ -100,12 +99,10 @@ def publish_version(spark: SparkSession, lake: jobs.Lake, rows: DataFrame, run_d
     back. If the job stops before the end, readers still find the version before it.
     """
     dates = [r[0] for r in rows.select("ingested_at").distinct().collect()] if run_dates is None else list(run_dates)
-    store, folder = lake.versions, lake.write_silver(rows)
-    silver = store.stored(spark, "silver", folder)
-    if store.newest(spark):
-        silver = silver.unionByName(lake.silver(spark).where(~F.col("ingested_at").isin(dates)))
-    mart = store.write(mart_from_silver(silver), "mart")
-    return store.commit(spark, {"silver": (folder, dates), "mart": (mart, [WHOLE])})
+    store, folder = lake.versions, lake.write_silver(rows, gather=False)
+    months = jobs.write_months(spark, lake, store.stored(spark, "silver", folder), dates)
+    mart = store.write(store.stored(spark, "months", months).select(*MART_COLUMNS), "mart")
+    return store.commit(spark, {"silver": (folder, dates), "months": (months, [WHOLE]), "mart": (mart, [WHOLE])})
 
 
 # ---------------------------------------------------------------------------------------------

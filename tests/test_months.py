@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratus.plans import jobs
+from stratus.plans import jobs, repairs
 from stratus.plans.models import mart_from_silver
 from weather import found, registry, silver
 
@@ -37,3 +37,11 @@ def test_a_refresh_computes_only_months_that_changed(spark, computed):
     lake.versions.restore(spark, 1)
     jobs.refresh_models(spark, lake, names, fail=False)
     assert found(jobs.published_mart(spark)) == found(mart_from_silver(silver(spark, *OLD)))
+
+
+def test_a_version_computes_only_months_that_it_changes(spark, computed):
+    lake = jobs.Lake.fresh(spark, "t-months-version")
+    repairs.publish_version(spark, lake, silver(spark, *OLD))
+    repairs.publish_version(spark, lake, silver(spark, ("A", "2024-02-02", 7.0, "2024-02-02")))
+    assert computed[1] == [("A", "2024-02-02")]
+    assert found(lake.versions.read(spark, "mart")) == found(mart_from_silver(lake.silver(spark)))
