@@ -6,7 +6,7 @@ import pytest
 
 from stratus.plans import jobs, repairs
 from stratus.plans.models import mart_from_silver
-from weather import found, registry, silver
+from weather import body, found, registry, responses, silver
 
 
 @pytest.fixture()
@@ -45,3 +45,13 @@ def test_a_version_computes_only_months_that_it_changes(spark, computed):
     repairs.publish_version(spark, lake, silver(spark, ("A", "2024-02-02", 7.0, "2024-02-02")))
     assert computed[1] == [("A", "2024-02-02")]
     assert found(lake.versions.read(spark, "mart")) == found(mart_from_silver(lake.silver(spark)))
+
+
+def test_a_backlog_computes_all_months_once(spark, computed):
+    lake, names = jobs.Lake.fresh(spark, "t-months-backlog"), registry(spark, (1, "A"))
+    lake.replace_silver(silver(spark, *OLD))
+    runs = [(i, 1, f"2024-04-0{i}", i, 200, body([(f"2024-04-0{i}", 9.0)], "A")) for i in (2, 3)]
+    mart, failed = jobs.catch_up_run_dates(spark, lake, responses(spark, *runs), names, ["2024-04-03", "2024-04-02"])
+    assert not failed and len(computed) == 2
+    assert computed[1] == [("A", "2024-04-02"), ("A", "2024-04-03")]
+    assert found(mart) == found(mart_from_silver(lake.silver(spark)))
