@@ -141,3 +141,12 @@ def test_a_large_month_keeps_several_files_and_a_stopped_merge_changes_nothing(s
     version = store.newest(spark)
     compact(spark, store, "silver", most_bytes=size.bytes // 3)
     assert store.newest(spark) == version
+
+
+def test_a_stored_history_is_taken_over_without_moving_rows(spark, store):
+    """Each task writes what it reads, in that order."""
+    rows = table(spark, ("b", 1), ("a", 2), ("b", 3)).coalesce(1)
+    folder = store.write(rows, "t", DAY, gather=False)
+    assert [r.value for r in store.stored(spark, "t", folder).collect()] == [1, 2, 3]
+    store.commit(spark, {"t": (folder, ["a", "b"])})
+    assert found(store.read(spark, "t")) == [("a", 2), ("b", 1), ("b", 3)]
