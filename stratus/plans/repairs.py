@@ -84,7 +84,7 @@ def apply_redeliveries(spark: SparkSession, lake: jobs.Lake, responses: DataFram
     }
     changes = {"silver": (lake.write_silver(rows), dates)}
     store.commit(spark, changes | {table: (store.write(found, table), [WHOLE]) for table, found in listed.items()})
-    return jobs.publish_models(spark, lake)[2]
+    return jobs.publish_models(spark, lake, jobs.refreshed_months(spark, lake))[2]
 
 
 # ---------------------------------------------------------------------------------------------

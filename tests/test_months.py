@@ -47,6 +47,16 @@ def test_a_version_computes_only_months_that_it_changes(spark, computed):
     assert found(lake.versions.read(spark, "mart")) == found(mart_from_silver(lake.silver(spark)))
 
 
+def test_redeliveries_compute_only_months_that_they_change(spark, computed):
+    lake = jobs.Lake.fresh(spark, "t-months-redelivered")
+    lake.replace_silver(silver(spark, *OLD))
+    jobs.refreshed_months(spark, lake)
+    late = responses(spark, (1, 1, "2024-02-01", 5, 200, body([("2024-01-31", 9.0)], "A")))
+    mart = repairs.apply_redeliveries(spark, lake, late.limit(0), late)
+    assert computed[1] == [("A", "2024-01-31")]
+    assert found(mart) == found(mart_from_silver(lake.silver(spark)))
+
+
 def test_a_backlog_computes_all_months_once(spark, computed):
     lake, names = jobs.Lake.fresh(spark, "t-months-backlog"), registry(spark, (1, "A"))
     lake.replace_silver(silver(spark, *OLD))
