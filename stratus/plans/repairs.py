@@ -49,7 +49,7 @@ def repair_city_names(spark: SparkSession, lake: jobs.Lake, silver: DataFrame, r
     repaired = silver.join(mended, "city_name", "left").withColumn("city_name", F.coalesce("registered_name", "city_name"))
     dates = [r[0] for r in silver.select("ingested_at").distinct().collect()]
     unmatched = store.write(names.where("registered_name is null").select("city_name", "candidates"), "unmatched_names")
-    store.commit(spark, {"silver": (lake.write_silver(repaired), dates), "unmatched_names": (unmatched, [WHOLE])})
+    store.commit(spark, {"silver": (lake.write_silver(repaired, gather=False), dates), "unmatched_names": (unmatched, [WHOLE])})
     return jobs.publish_models(spark, lake)[2]
 
 
