@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stratus.operators import audits
 from stratus.plans.models import stage_observations
 from weather import silver
 
@@ -15,3 +16,8 @@ def steps(df):
 def test_staging_is_not_grouped_before_the_shuffle(spark):
     after, before = steps(stage_observations(silver(spark, ("A", "2024-01-01", 1.0, "2024-01-02"))))
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_revisions_are_shuffled_once(spark):
+    after, before = steps(audits.revision_stats(silver(spark, ("A", "2024-01-01", 1.0, "2024-01-02"))))
+    assert "Aggregate" in after and "Aggregate" not in before
