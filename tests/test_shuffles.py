@@ -21,3 +21,8 @@ def test_staging_is_not_grouped_before_the_shuffle(spark):
 def test_revisions_are_shuffled_once(spark):
     after, before = steps(audits.revision_stats(silver(spark, ("A", "2024-01-01", 1.0, "2024-01-02"))))
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_repeated_rows_are_not_counted_before_the_shuffle(spark):
+    after, before = steps(audits.duplicate_rows(silver(spark, ("A", "2024-01-01", 1.0, "2024-01-02"))))
+    assert "Aggregate" in after and "Aggregate" not in before
