@@ -9,25 +9,52 @@ alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.sources.versions import Versions, few_rows
 
+#: So many groups are merged at once at most, which keeps the plan of a very long history small.
+GROUPS = 100
+
 
 def month_of(run_date: Column) -> Column:
     """The calendar month (YYYY-MM) of an ISO date."""
     return F.substring(run_date, 1, 7)
 
 
-def file_sizes(spark: SparkSession, store: Versions, table: str, group: Callable[[Column], Column] = month_of) -> DataFrame:
-    """Columns ``group, files, bytes``: in how many files a group's rows lie, and their share of the sizes."""
+def held_files(spark: SparkSession, store: Versions, table: str, group: Callable[[Column], Column] = month_of) -> DataFrame:
+    """Columns ``group, file, share``: the files in which a group's rows lie, and its share of their bytes."""
     rows = store.live_rows(spark, table)
     held = rows.groupBy(group(F.col("part")).alias("group"), "file", "file_size").agg(F.count("*").alias("n"))
     share = F.col("file_size") * F.col("n") / F.sum("n").over(Window.partitionBy("file"))
-    return held.withColumn("share", share).groupBy("group").agg(F.count("*").cast("int").alias("files"), F.ceil(F.sum("share")).alias("bytes"))
+    return held.select("group", "file", share.alias("share"))
+
+
+def file_sizes(spark: SparkSession, store: Versions, table: str, group: Callable[[Column], Column] = month_of) -> DataFrame:
+    """Columns ``group, files, bytes``: in how many files a group's rows lie, and their share of the sizes."""
+    held = held_files(spark, store, table, group)
+    return held.groupBy("group").agg(F.count("*").cast("int").alias("files"), F.ceil(F.sum("share")).alias("bytes"))
+
+
+def _joined(rows: DataFrame, held: Iterable[Row], files: int, most_bytes: int) -> list[DataFrame]:
+    """The ``rows`` of a group, dealt out to so many new ``files``.
+
+    Small files are joined whole, each by the task that writes the new file, so no row is shuffled.
+    Only where large ones have to be cut are rows dealt by hash.
+    """
+    held = sorted(held, key=lambda r: r.file)
+    if files > 1 and max(r.share for r in held) > most_bytes / 8:
+        return [rows.where(F.col("file").isin([r.file for r in held])).repartition(files, F.xxhash64(*rows.columns))]
+    total, done, joined = sum(r.share for r in held), 0, [[] for _ in range(files)]
+    for r in held:
+        joined[min(files - 1, int((done + r.share / 2) * files / total))].append(r.file)
+        done += r.share
+    return [rows.where(F.col("file").isin(names)).coalesce(1) for names in joined if names]
 
 
 def compact(
@@ -37,16 +64,28 @@ def compact(
 
     Rows, and what is read of any version, stay as they are. Groups that are compact already are not
     written again. Returns ``group, files_before, files_after`` for all groups. ``most_bytes`` is
-    what a file is planned for: rows are dealt by hash, so some files are slightly larger.
+    what a file is planned for: some files are slightly larger.
     """
-    before = after = {r.group: r for r in file_sizes(spark, store, table, group).collect()}
+    def measured() -> dict[str, list[Row]]:
+        held: dict[str, list[Row]] = {}
+        for r in held_files(spark, store, table, group).collect():
+            held.setdefault(r.group, []).append(r)
+        return held
+
+    def needed(held: list[Row]) -> int:
+        return max(1, ceil(sum(r.share for r in held) / most_bytes))
+
+    before = after = measured()
     # Merged rows compress better, so a large group can fit still fewer files when measured again.
     # Every pass lowers the number of files, so this ends.
-    while merged := {g: need for g, r in after.items() if r.files > (need := max(1, -(-r.bytes // most_bytes)))}:
-        rows = store.live_rows(spark, table).drop("file", "file_size")
-        folder = store.write_files(rows, table, group(F.col("part")), merged)
+    while merged := [g for g, held in after.items() if len(held) > needed(held)][:GROUPS]:
+        rows, of = store.live_rows(spark, table), group(F.col("part"))
+        new = [df for g in merged for df in _joined(rows.where(of == g), after[g], needed(after[g]), most_bytes)]
+        # Spark puts a union of single partitions into one task, unless a branch, here without files, has no such form.
+        new.append(rows.where(F.col("file") == ""))
+        folder = store.write(reduce(DataFrame.unionByName, new).drop("file", "file_size"), table, "part", gather=False)
         parts = store.stored_parts(spark, table, folder)
         store.commit(spark, {table: (folder, parts)})
-        after = {r.group: r for r in file_sizes(spark, store, table, group).collect()}
-    report = [(g, r.files, after[g].files) for g, r in sorted(before.items())]
+        after = measured()
+    report = [(g, len(held), len(after[g])) for g, held in sorted(before.items())]
     return few_rows(spark, report, "group string, files_before int, files_after int")

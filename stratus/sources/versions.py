@@ -107,8 +107,9 @@ SELECT /*+ BROADCAST(e) */ d.* EXCEPT (write, part) FROM parquet.`{self.root}/{t
         plan = few_rows(keyed.sparkSession, [(g, first, n) for (g, n), first in zip(files.items(), ends)], "_group string, _first int, _files int")
         place = F.col("_first") + F.pmod(F.xxhash64(*keyed.columns), "_files").cast("int")
         # One row per group, such as a month, so few enough for every task.
-        dealt = keyed.join(F.broadcast(plan), group == F.col("_group")).repartitionById(max(1, ends[-1]), place)
-        return self._put(dealt.drop("_group", "_first", "_files").sortWithinPartitions("part"), table)
+        placed = keyed.join(F.broadcast(plan), group == F.col("_group")).select(*keyed.columns, place.alias("_place"))
+        dealt = placed.repartitionById(max(1, ends[-1]), F.col("_place")).drop("_place")
+        return self._put(dealt.sortWithinPartitions("part"), table)
 
     def _put(self, keyed: DataFrame, table: str) -> str:
         folder = f"w{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

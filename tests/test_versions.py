@@ -143,6 +143,19 @@ def test_a_large_month_keeps_several_files_and_a_stopped_merge_changes_nothing(s
     assert store.newest(spark) == version
 
 
+def test_small_files_are_joined_whole_by_a_task_for_each_new_file(spark, monkeypatch):
+    lake, days = jobs.Lake.fresh(spark, "t-compact-whole"), [f"2024-{month}-{day:02}" for month in ("01", "02") for day in range(1, 28)]
+    rows = silver(spark, *[(f"C{i}", "2024-01-01", float(i), day) for day in days for i in range(3)])
+    store, written, put = lake.versions, [], Versions._put
+    store.commit(spark, {"silver": (store.write_files(rows.withColumn("part", F.col("ingested_at")), "silver", F.col("part"), dict.fromkeys(days, 1)), days)})
+    monkeypatch.setattr(Versions, "_put", lambda self, df, table: (written.append(df), put(self, df, table))[1])
+    size = file_sizes(spark, store, "silver").first()
+    assert {r.files_before for r in compact(spark, store, "silver", most_bytes=size.bytes // 2 + 1).collect()} == {27}
+    assert written[0].rdd.getNumPartitions() == 4
+    assert "Exchange hashpartitioning(xxhash64" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert found(lake.silver(spark)) == found(rows)
+
+
 def test_a_stored_history_is_taken_over_without_moving_rows(spark, store):
     """Each task writes what it reads, in that order."""
     rows = table(spark, ("b", 1), ("a", 2), ("b", 3)).coalesce(1)
