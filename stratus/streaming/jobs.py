@@ -23,10 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus import settings
 from stratus.functions.columns import month_start
-from stratus.operators.cleaning import drop_null_keys, keep_latest
+from stratus.operators.cleaning import cast_dates, drop_null_keys, keep_latest
 from stratus.plans import jobs
-from stratus.plans.models import enrich_observations, monthly_city_summary, stage_observations
-from stratus.schemas import SILVER
+from stratus.plans.models import enrich_observations, monthly_city_summary
+from stratus.schemas import MART_KEYS, SILVER, SILVER_COLUMNS, STAGING_COLUMNS
 from stratus.sources.tables import RESPONSES
 from stratus.sources.versions import Versions
 
@@ -50,16 +50,21 @@ def _run(stream: DataFrame, apply, checkpoint: str, once: bool) -> StreamingQuer
 
 
 def _merged(spark: SparkSession, store: Versions, rows: DataFrame) -> tuple[str, list[str]] | None:
-    """Store the staging months that silver ``rows`` touch, merged with them; (folder, months), or None."""
-    keyed = drop_null_keys(rows)
-    if keyed.isEmpty():
+    """Store the staging months that silver ``rows`` touch, merged with them; (folder, months), or None.
+
+    Rows are shuffled once, by month and city: all versions of a day meet, and the rows of a month lie
+    in few files when they are stored as they come.
+    """
+    month = month_start("weather_date")
+    merged = cast_dates(drop_null_keys(rows.select(*SILVER_COLUMNS))).withColumn("weather_month", month)
+    months = [r[0] for r in merged.select(F.col("weather_month").cast("string")).distinct().collect()]
+    if not months:
         return None
-    staging, month = stage_observations(keyed), month_start("weather_date").cast("string")
-    months = [r[0] for r in staging.select(month).distinct().collect()]
     if any(table == "staging" for table, _ in store.parts(spark)):
-        stored = store.read(spark, "staging").where(month.isin(months))
-        staging = keep_latest(stored.unionByName(staging))
-    return store.write(staging, "staging", month), months
+        stored = store.read(spark, "staging").withColumn("weather_month", month)
+        merged = stored.where(F.col("weather_month").cast("string").isin(months)).unionByName(merged)
+    latest = keep_latest(merged.repartitionByRange("weather_month", "city_name"), [*MART_KEYS, "weather_date"])
+    return store.write(latest.select(*STAGING_COLUMNS), "staging", month, gather=False), months
 
 
 def silver_to_staging(

@@ -69,3 +69,13 @@ def test_a_first_batch_that_stops_is_taken_up_again(spark, root, monkeypatch):
     monkeypatch.setattr(Versions, "commit", commit)
     run()
     assert found(store.read(spark, "staging")) == found(stage_observations(rows))
+
+
+def test_each_batch_shuffles_its_rows_once(spark, root, monkeypatch):
+    store, plans, put = Versions(f"{root}/stored"), [], Versions._put
+    monkeypatch.setattr(Versions, "_put", lambda self, df, table: (plans.append(df._jdf.queryExecution().executedPlan().toString()), put(self, df, table))[1])
+    for day in ("2024-02-01", "2024-02-02"):
+        arrive(silver(spark, ("A", "2024-01-31", 5.0, day)), root)
+        streams.silver_to_staging(spark, f"{root}/incoming", store, f"{root}/checkpoint").awaitTermination()
+    assert [plan.count("Exchange rangepartitioning") for plan in plans] == [1, 1]
+    assert not any("Exchange hashpartitioning(city_name" in plan or "REBALANCE" in plan for plan in plans)
