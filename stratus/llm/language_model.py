@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.text import hash_words, pack, pieces, scramble, text_slices, unpack
+from stratus.llm.text import free_memory, hash_words, pack, pieces, scramble, text_slices, unpack
 from stratus.settings import new_work_dir
 
 #: Stands for the end of a text, and before its first word; and in place of what precedes that.
@@ -30,6 +30,8 @@ SMOOTHING = 0.1
 #: Bits of a word's hash by which predictions know it; counting uses all 64.
 _KNOWN_BY = -1 << 16
 _STEP = 1 / 4096
+#: Arrays as long as a shard's predictions are worked through in slices of this size, to save memory.
+_SLICE = 1 << 17
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -40,6 +42,10 @@ def _expand(data: pa.BinaryScalar, kind: type) -> np.ndarray:
     return unpack(zstandard.decompress(data.as_buffer()), kind)
 
 
+def _slices(size: int) -> Iterator[slice]:
+    return (slice(i, min(i + _SLICE, size)) for i in range(0, size, _SLICE))
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([_expand(data, kind) for data in column])
 
@@ -53,7 +59,8 @@ class MonotoneList:
         self.kind = np.dtype(np.uint8 if top <= self.size << 8 else np.uint16 if top <= self.size << 16 else np.uint32)
         self.shift = 8 * self.kind.itemsize
         high = np.zeros(self.size + (top >> self.shift) + 1, bool)
-        high[(values >> self.shift) + np.arange(self.size)] = True
+        for now in _slices(self.size):
+            high[(values[now] >> self.shift) + np.arange(now.start, now.stop)] = True
         self.low, self.high = _mapped(values.astype(self.kind), file), _mapped(np.packbits(high), file)
 
     def values(self) -> np.ndarray:
@@ -88,8 +95,21 @@ def _level(counts: np.ndarray, parents: np.ndarray, size: int, file, whole: np.n
     """
     discount = _discount((counts[whole] == 1).sum(), (counts[whole] == 2).sum())
     totals, distinct = np.bincount(parents, counts, size), np.bincount(parents, minlength=size)
-    left = np.where(totals > 0, np.log10(np.maximum(discount * distinct, 1e-9) / np.maximum(totals, 1)), 0)
-    return _mapped(_quantised(np.log10((counts - discount) / totals[parents])), file), _mapped(_quantised(left), file)
+    odds, left = np.empty(len(counts), np.uint16), np.empty(size, np.uint16)
+    for now in _slices(len(counts)):
+        odds[now] = _quantised(np.log10((counts[now] - discount) / totals[parents[now]]))
+    for now in _slices(size):
+        share = np.log10(np.maximum(discount * distinct[now], 1e-9) / np.maximum(totals[now], 1))
+        left[now] = _quantised(np.where(totals[now] > 0, share, 0))
+    return _mapped(odds, file), _mapped(left, file)
+
+
+def _counted(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    new = np.ones(len(ascending), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    return ascending[first], np.diff(first, append=len(ascending))
 
 
 def _found(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +119,7 @@ def _found(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Trie:
-    """Trigrams ``before, context, word`` of numbers, stored by context.
+    """Trigrams ``before, context, word`` of numbers, given in the order of context and word, stored by context.
 
     ``spread`` tells for each number whether it is a context that other shards hold parts of.
     ``parts`` are the pairs counted here after such contexts: contexts, words and counts.
@@ -108,21 +128,30 @@ class Trie:
     def __init__(self, before: np.ndarray, context: np.ndarray, word: np.ndarray, spread: np.ndarray, file) -> None:
         self.size, self.spread = np.int64(len(spread)), spread
         size = self.size
-        pairs, counts = np.unique(context * size + word, return_counts=True)
+        pairs, counts = _counted(context * size + word)
+        pair = np.repeat(np.arange(len(pairs), dtype=np.int32), counts)
         parents = pairs // size
         starts = np.searchsorted(parents, np.arange(size + 1))
         self.pairs, self.starts = MonotoneList(pairs, file), MonotoneList(starts, file)
         part = spread[parents]
         self.parts = parents[part], pairs[part] % size, counts[part]
         self.pair_odds, self.pair_left = _level(counts, parents, size, file, ~part)
-        contexts = np.unique(context * size + before)
+        del pairs, counts, parents, part
+        follows = context * size + before
+        contexts = np.unique(follows)
         widths = np.diff(starts)[contexts // size]
         bases = np.cumsum(widths) - widths
         self.contexts, self.bases = MonotoneList(contexts, file), MonotoneList(bases, file)
-        place = np.searchsorted(pairs, context * size + word) - starts[context]
-        triples, counts = np.unique(bases[np.searchsorted(contexts, context * size + before)] + place, return_counts=True)
+        for now in _slices(len(follows)):
+            follows[now] = bases[np.searchsorted(contexts, follows[now])] + pair[now] - starts[context[now]]
+        del contexts, widths, pair
+        follows.sort()
+        triples, counts = _counted(follows)
+        del follows
         self.triples = MonotoneList(triples, file)
-        self.triple_odds, self.triple_left = _level(counts, np.searchsorted(bases, triples, side="right") - 1, len(contexts), file)
+        parents = np.searchsorted(bases, triples, side="right") - 1
+        del triples
+        self.triple_odds, self.triple_left = _level(counts, parents, len(bases), file)
 
     def score(self, before: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log probability of each word after the two before it, and what it still lacks.
@@ -132,8 +161,7 @@ class Trie:
         """
         pairs, starts, contexts, bases, triples = (c.values() for c in (self.pairs, self.starts, self.contexts, self.bases, self.triples))
         logs, lacks_word, lacks_pair = np.empty(len(word)), np.empty(len(word), bool), self.spread[context]
-        for i in range(0, len(word), 1 << 17):  # a slice at a time, to save memory
-            now = slice(i, i + (1 << 17))
+        for now in _slices(len(word)):
             of = context[now]
             pair, known = _found(pairs, of * self.size + word[now])
             at, follows = _found(contexts, of * self.size + before[now])
@@ -168,19 +196,24 @@ _COUNTED = "part int, ids binary, words binary, learned binary, holders binary,
 def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Count the words of slices of text, each word once per text that holds it."""
     for batch in text_slices(batches, most_bytes=8 << 20):
-        words, word, text, _, learns = _tokens(batch)
-        learned = np.bincount(word[learns[text]], minlength=len(words)).astype(np.uint32)
-        pairs, times = np.unique(word * np.int64(batch.num_rows) + text, return_counts=True)
-        holders = np.bincount(pairs // batch.num_rows, minlength=len(words))
-        cuts = np.searchsorted(_parts(words, parts), np.arange(parts + 1))
-        ends = np.r_[0, np.cumsum(holders)][cuts]
-        ids = _squeeze(np.diff(np.asarray(batch.column("doc_id")), prepend=0))
-        rows = [
-            (k, ids, _squeeze(words[cuts[k] : cuts[k + 1]]), _squeeze(learned[cuts[k] : cuts[k + 1]]), _squeeze(holders[cuts[k] : cuts[k + 1]].astype(np.uint32)),
-             _squeeze((pairs[ends[k] : ends[k + 1]] % batch.num_rows).astype(np.uint32)), _squeeze(times[ends[k] : ends[k + 1]].astype(np.uint32)))
-            for k in np.flatnonzero(np.diff(cuts)).tolist()
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 6, strict=True)], ["part", "ids", "words", "learned", "holders", "texts", "times"])
+        yield _count_slice(batch, parts)
+        free_memory()
+
+
+def _count_slice(batch: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    words, word, text, _, learns = _tokens(batch)
+    learned = np.bincount(word[learns[text]], minlength=len(words)).astype(np.uint32)
+    pairs, times = np.unique(word * np.int64(batch.num_rows) + text, return_counts=True)
+    holders = np.bincount(pairs // batch.num_rows, minlength=len(words))
+    cuts = np.searchsorted(_parts(words, parts), np.arange(parts + 1))
+    ends = np.r_[0, np.cumsum(holders)][cuts]
+    ids = _squeeze(np.diff(np.asarray(batch.column("doc_id")), prepend=0))
+    rows = [
+        (k, ids, _squeeze(words[cuts[k] : cuts[k + 1]]), _squeeze(learned[cuts[k] : cuts[k + 1]]), _squeeze(holders[cuts[k] : cuts[k + 1]].astype(np.uint32)),
+         _squeeze((pairs[ends[k] : ends[k + 1]] % batch.num_rows).astype(np.uint32)), _squeeze(times[ends[k] : ends[k + 1]].astype(np.uint32)))
+        for k in np.flatnonzero(np.diff(cuts)).tolist()
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 6, strict=True)], ["part", "ids", "words", "learned", "holders", "texts", "times"])
 
 
 def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -240,74 +273,138 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, frequent: FrequentWords
     A frequent word is spread by the word before it, so trigrams stay together.
     """
     for batch in text_slices(batches, most_bytes=8 << 20):
-        words, word, text, first, learns = _tokens(batch)
-        words &= np.int64(_KNOWN_BY).view(np.uint64)
-        hashes = np.r_[words, NOTHING]
-        context, before = np.roll(word, 1), np.roll(word, 2)
-        context[first], before[first] = word[first], len(words)
-        place, spread = _found(frequent.words, words)
-        target = words[context]
-        if spread.any():
-            some = np.flatnonzero(spread[context])
-            target[some] = scramble(target[some] ^ (hashes[before[some]] % frequent.shares[place[context[some]]]))
-        part = _parts(target, parts).astype(np.uint16 if parts < 65536 else np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        ids, taught = _squeeze(np.diff(np.asarray(batch.column("doc_id")), prepend=0)), _squeeze(learns.astype(np.uint8))
-        rows = []
-        for k in np.flatnonzero(np.diff(cuts)).tolist():
-            mine = order[cuts[k] : cuts[k + 1]]
-            three = [c[mine] for c in (before, context, word)]
-            uses = np.bincount(np.concatenate(three), minlength=len(hashes))
-            used = np.flatnonzero(uses)
-            used = used[np.argsort(-uses[used], kind="stable")]
-            uses[used] = np.arange(len(used))
-            rows.append((k, ids, taught, _squeeze(hashes[used]), *(_squeeze(uses[c].astype(np.uint32)) for c in three), _squeeze(np.bincount(text[mine], minlength=batch.num_rows).astype(np.uint32))))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 7, strict=True)], ["part", "ids", "learns", "words", "before", "context", "word", "sizes"])
-
-
-_SCORED = "doc_id long, context long, word long, score double, times long"
-
-
-def _scored(size: int, **columns: np.ndarray) -> pa.RecordBatch:
-    kinds = {"doc_id": pa.int64(), "context": pa.int64(), "word": pa.int64(), "score": pa.float64(), "times": pa.int64()}
-    return pa.record_batch([pa.array(columns[c]).cast(kind) if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()], list(kinds))
-
-
-def _score(batches: Iterator[pa.RecordBatch], frequent: FrequentWords) -> Iterator[pa.RecordBatch]:
+        yield _deal_slice(batch, parts, frequent)
+        free_memory()
+
+
+def _deal_slice(batch: pa.RecordBatch, parts: int, frequent: FrequentWords) -> pa.RecordBatch:
+    words, word, text, first, learns = _tokens(batch)
+    words &= np.int64(_KNOWN_BY).view(np.uint64)
+    hashes = np.r_[words, NOTHING]
+    context, before = np.roll(word, 1), np.roll(word, 2)
+    context[first], before[first] = word[first], len(words)
+    place, spread = _found(frequent.words, words)
+    target = words[context]
+    if spread.any():
+        some = np.flatnonzero(spread[context])
+        target[some] = scramble(target[some] ^ (hashes[before[some]] % frequent.shares[place[context[some]]]))
+    part = _parts(target, parts).astype(np.uint16 if parts < 65536 else np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    ids, taught = _squeeze(np.diff(np.asarray(batch.column("doc_id")), prepend=0)), _squeeze(learns.astype(np.uint8))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        mine = order[cuts[k] : cuts[k + 1]]
+        three = [c[mine] for c in (before, context, word)]
+        uses = np.bincount(np.concatenate(three), minlength=len(hashes))
+        used = np.flatnonzero(uses)
+        used = used[np.argsort(-uses[used], kind="stable")]
+        uses[used] = np.arange(len(used))
+        rows.append((k, ids, taught, _squeeze(hashes[used]), *(_squeeze(uses[c].astype(np.uint32)) for c in three), _squeeze(np.bincount(text[mine], minlength=batch.num_rows).astype(np.uint32))))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 7, strict=True)], ["part", "ids", "learns", "words", "before", "context", "word", "sizes"])
+
+
+_PAIRS = {"part": pa.int32(), "contexts": pa.binary(), "words": pa.binary(), "times": pa.binary(), "askers": pa.binary()}
+_SCORED = {"doc_id": pa.int64(), "word": pa.int64(), "score": pa.float64(), **_PAIRS}
+
+
+def _scored(size: int, **columns: np.ndarray | tuple) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[c]).cast(kind) if c in columns else pa.nulls(size, kind) for c, kind in _SCORED.items()], list(_SCORED))
+
+
+def _predictions(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct words of a part; per prediction the numbers of its three words; ids of texts; per prediction its text.
+
+    Predictions are in the order of the trie, where neighbours are looked up one after another.
+    """
+    dictionaries = [_expand(d, np.uint64) for d in rows["words"]]
+    words = np.unique(np.concatenate(dictionaries))
+    number = [np.searchsorted(words, d).astype(np.int32) for d in dictionaries]
+    del dictionaries
+    three = [np.concatenate([n[_expand(used, np.uint32)] for n, used in zip(number, rows[c], strict=True)]) for c in ("before", "context", "word")]
+    ids = np.concatenate([np.cumsum(_expand(d, np.int64)) for d in rows["ids"]])
+    text = np.repeat(np.arange(len(ids), dtype=np.int32), _joined(rows["sizes"], np.uint32))
+    order = np.argsort(three[1] * np.int64(len(words)) + three[2])
+    for column in (*three, text):
+        column[:] = column[order]
+    return words, three, ids, text
+
+
+def _score(batches: Iterator[pa.RecordBatch], parts: int, frequent: FrequentWords) -> Iterator[pa.RecordBatch]:
     """Learn and score the predictions of each part.
 
-    Rows with ``times`` count a pair that follows a frequent word. Rows with a ``score`` sum those of
-    a text. The others name a word of a text still to be scored, after its context if that is given.
+    Rows with a ``score`` sum those of a text. Rows with a ``word`` name one of a text that still
+    needs its own frequency. Rows with a ``part`` hold many pairs that follow frequent words: where
+    they are counted, how many ``times``, and else the ``askers``, texts that need their count.
     """
     for rows in _by_part(batches):
-        dictionaries = [_expand(d, np.uint64) for d in rows["words"]]
-        words, number = np.unique(np.concatenate(dictionaries), return_inverse=True)
-        number = np.split(number.astype(np.int32), np.cumsum([len(d) for d in dictionaries])[:-1])
-        three = [np.concatenate([n[_expand(used, np.uint32)] for n, used in zip(number, rows[c], strict=True)]) for c in ("before", "context", "word")]
-        ids = np.concatenate([np.cumsum(_expand(d, np.int64)) for d in rows["ids"]])
-        text = np.repeat(np.arange(len(ids), dtype=np.int32), _joined(rows["sizes"], np.uint32))
-        order = np.argsort(three[1] * np.int64(len(words)) + three[2])  # neighbours in the trie are looked up one after another
-        three, text = [c[order] for c in three], text[order]
-        del dictionaries, number, order
-        opening = words[three[0]] == NOTHING
-        learned = _joined(rows["learns"], np.uint8).astype(bool)[text] & ~opening
-        with tempfile.TemporaryFile() as file:
-            trie = Trie(*(c[learned] for c in three), _found(frequent.words, words)[1], file)
-            logs, lacks_word, lacks_pair = trie.score(*three)
-        logs[opening], lacks_word[opening], lacks_pair[opening] = 0, True, False
-        total, some = np.bincount(text, logs, len(ids)), np.bincount(text, minlength=len(ids)) > 0
-        yield _scored(int(some.sum()), doc_id=ids[some], score=total[some])
-        numbers = words.view(np.int64)
-        for i in range(0, len(trie.parts[0]), 1 << 20):
-            context, word, times = (c[i : i + (1 << 20)] for c in trie.parts)
-            yield _scored(len(times), context=numbers[context], word=numbers[word], times=times)
-        for lacks in (lacks_word, lacks_pair):
-            left = np.flatnonzero(lacks)
-            for i in range(0, len(left), 1 << 20):
-                at = left[i : i + (1 << 20)]
-                after = {"context": numbers[three[1][at]]} if lacks is lacks_pair else {}
-                yield _scored(len(at), doc_id=ids[text[at]], word=numbers[three[2][at]], **after)
+        yield from _score_part(rows, parts, frequent)
+        free_memory()
+
+
+def _score_part(rows: pa.Table, parts: int, frequent: FrequentWords) -> Iterator[pa.RecordBatch]:
+    words, three, ids, text = _predictions(rows)
+    free_memory()
+    opening = words[three[0]] == NOTHING
+    learned = _joined(rows["learns"], np.uint8).astype(bool)[text] & ~opening
+    place, spread = _found(frequent.words, words)
+    with tempfile.TemporaryFile() as file:
+        trie = Trie(*(c[learned] for c in three), spread, file)
+        logs, lacks_word, lacks_pair = trie.score(*three)
+        counted = trie.parts
+        del trie
+    logs[opening], lacks_word[opening], lacks_pair[opening] = 0, True, False
+    total, some = np.bincount(text, logs, len(ids)), np.bincount(text, minlength=len(ids)) > 0
+    yield _scored(int(some.sum()), doc_id=ids[some], score=total[some])
+    numbers = words.view(np.int64)
+    left = np.flatnonzero(lacks_word)
+    for now in _slices(len(left)):
+        yield _scored(len(left[now]), doc_id=ids[text[left[now]]], word=numbers[three[2][left[now]]])
+    left = np.flatnonzero(lacks_pair)
+    context = place[np.r_[counted[0], three[1][left]]].astype(np.uint16)
+    word = words[np.r_[counted[1], three[2][left]]]
+    times = np.r_[counted[2], np.zeros(len(left), np.int64)].astype(np.uint32)
+    askers = np.r_[np.zeros(len(counted[0]), np.int64), ids[text[left]]]
+    part = _parts(scramble(word ^ context), parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    packed = [(k, *(_squeeze(c[order[cuts[k] : cuts[k + 1]]]) for c in (context, word, times, askers))) for k in np.flatnonzero(np.diff(cuts)).tolist()]
+    if packed:
+        yield _scored(len(packed), **dict(zip(_PAIRS, zip(*packed, strict=True), strict=True)))
+
+
+def _pairs(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """A part's pairs in order: contexts, words, askers, counts over all shards, which are the first of their kind, which are asked for."""
+    context, word, times, askers = (_joined(rows[c], kind) for c, kind in (("contexts", np.uint16), ("words", np.uint64), ("times", np.uint32), ("askers", np.int64)))
+    order = np.lexsort((word, context))
+    context, word, askers, asks = context[order], word[order], askers[order], times[order] == 0
+    new = np.ones(len(order), bool)
+    new[1:] = (context[1:] != context[:-1]) | (word[1:] != word[:-1])
+    pair = np.cumsum(new) - 1
+    total = np.bincount(pair, times[order]).astype(np.int64)
+    return context, word, askers, total[pair], new, asks
+
+
+def _sum_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per frequent word how often it is followed, by how many words, and how many of these once and twice."""
+    for rows in _by_part(batches):
+        context, _, _, total, new, _ = _pairs(rows)
+        context, total = context[new & (total > 0)], total[new & (total > 0)]
+        found, at = np.unique(context, return_inverse=True)
+        sums = [np.bincount(at, w, len(found)).astype(np.int64) for w in (total, total > 0, total == 1, total == 2)]
+        yield pa.record_batch([pa.array(found.astype(np.int32)), *map(pa.array, sums)], ["context", "total", "followers", "once", "twice"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], total: np.ndarray, followers: np.ndarray, discount: float) -> Iterator[pa.RecordBatch]:
+    """Sums of log probabilities by text for the pairs that were asked for, and the words that no count was found for."""
+    for rows in _by_part(batches):
+        context, word, askers, times, _, asks = _pairs(rows)
+        context, word, askers, times = (c[asks] for c in (context, word, askers, times))
+        share = np.where(times > 0, times - discount, followers[context] * discount) / total[context]
+        texts, at = np.unique(askers, return_inverse=True)
+        yield pa.record_batch([pa.array(texts), pa.nulls(len(texts), pa.int64()), pa.array(np.bincount(at, np.log10(share), len(texts)).astype(np.float64))], ["doc_id", "word", "score"])
+        left = times == 0
+        yield pa.record_batch([pa.array(askers[left]), pa.array(word[left].view(np.int64)), pa.nulls(int(left.sum()), pa.float64())], ["doc_id", "word", "score"])
 
 
 def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFrame:
@@ -320,8 +417,8 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFr
     a context add up to at most one. NULL and empty texts are one end token; rows that repeat a
     ``doc_id`` are scored together, and rows without one are left out. All counts cover all rows.
 
-    ``part_bytes`` is the text whose predictions one shard holds. The driver gets four totals and
-    the words of more than a quarter of a shard's tokens, at most 65,536.
+    ``part_bytes`` is the text whose predictions one shard holds. The driver gets two totals and
+    the words of more than a quarter of a shard's tokens, at most 65,536, with what follows them in number.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "language-model")
@@ -340,21 +437,20 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = 10 << 20) -> DataFr
     frequent = FrequentWords(many["word"].to_numpy(np.int64).view(np.uint64), (many["learned"].to_numpy(np.int64) // most + 1).astype(np.uint64))
 
     dealt = texts.mapInArrow(lambda b: _deal(b, parts, frequent), _PREDICTED).repartitionById(parts, F.col("part"))
-    dealt.mapInArrow(lambda b: _score(b, frequent), _SCORED).write.parquet(f"{work}/scores")
+    dealt.mapInArrow(lambda b: _score(b, parts, frequent), "doc_id long, word long, score double, part int, contexts binary, words binary, times binary, askers binary").write.parquet(f"{work}/scores")
     scored = spark.read.parquet(f"{work}/scores")
-    scored.where("times is not null").groupBy("context", "word").agg(F.sum("times").alias("times")).write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    discount = _discount(*pairs.agg(F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first())
-    contexts = pairs.groupBy("context").agg(F.sum("times").alias("total"), F.count("*").alias("distinct"))
-    asked = scored.where("doc_id is not null and context is not null").select("doc_id", "context", "word")
-    share = F.coalesce(F.col("times") - discount, F.col("distinct") * discount) / F.col("total")
-    answered = asked.join(pairs, ["context", "word"], "left").join(F.broadcast(contexts), "context")
-    answered.select("doc_id", F.when(F.col("times").isNull(), F.col("word")).alias("word"), F.log10(share).alias("score")).write.parquet(f"{work}/answers")
+    pairs = scored.where("part is not null").select(*_PAIRS).repartitionById(parts, F.col("part"))
+    sums_of = ["total", "followers", "once", "twice"]
+    followed = pairs.mapInArrow(_sum_pairs, "context int, total long, followers long, once long, twice long").groupBy("context").agg(*[F.sum(c).alias(c) for c in sums_of]).toPandas()
+    total, followers = np.ones(len(many), np.int64), np.zeros(len(many), np.int64)
+    total[followed["context"]], followers[followed["context"]] = followed["total"], followed["followers"]
+    discount = _discount(followed["once"].sum(), followed["twice"].sum())
+    pairs.mapInArrow(lambda b: _answer(b, total, followers, discount), "doc_id long, word long, score double").write.parquet(f"{work}/answers")
     answers = spark.read.parquet(f"{work}/answers")
-    lacking = scored.where("doc_id is not null and context is null and word is not null").select("doc_id", "word")
+    lacking = scored.where("word is not null").select("doc_id", "word")
     left = lacking.union(answers.where("word is not null").select("doc_id", "word")).join(words, "word").select("doc_id", (F.log10(F.col("learned") + SMOOTHING) - space).alias("score"))
     known = sums.groupBy("doc_id").agg(F.sum("learned").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("logs").alias("logs"))
-    found = scored.where("score is not null").select("doc_id", "score").union(answers.select("doc_id", "score")).union(left).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    found = scored.where("score is not null").select("doc_id", "score").union(answers.where("score is not null").select("doc_id", "score")).union(left).groupBy("doc_id").agg(F.sum("score").alias("score"))
     return known.join(found, "doc_id").select(
         "doc_id", "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * space).alias("base_score"), "score",

@@ -7,6 +7,8 @@ polynomial hash modulo 2**64, scrambled, so no Python object is made per word.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +26,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 _BYTE_BASE, _BYTE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
-_PIECE = 1 << 16
+_PIECE, _TEXT = 1 << 16, 1 << 20
 _WORD_BASE, _WORD_INVERSE = 0xD1342543DE82EF95, pow(0xD1342543DE82EF95, -1, 2**64)
 
 
@@ -80,13 +82,24 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     """The 64-bit hashes of all words of a text column, and where each row's words begin.
 
     Row ``i`` owns ``hashes[begins[i]:begins[i + 1]]``. NULL and empty texts own none.
-    ``lower`` folds A-Z to a-z first.
+    ``lower`` folds A-Z to a-z first. Works through about a megabyte of whole texts at a time, to
+    save memory.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    raw = np.frombuffer(data or b"", np.uint8)
+    hashes, begins, words, row = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0, 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _TEXT, side="right")) - 1)
+        found, starts = _hash_words(raw[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], lower)
+        hashes.append(found)
+        begins.append(starts[1:] + words)
+        words, row = words + len(found), end
+    return np.concatenate(hashes), np.concatenate(begins)
+
+
+def _hash_words(raw: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     if lower:
         raw = _LOWER[raw]
     inside = ~_SPACE[raw]
@@ -113,6 +126,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_by
             start = end
 
 
+def free_memory() -> None:
+    """Give memory of arrays that are gone back to the system, where Python's C library can.
+
+    A Python worker serves one task after another and would otherwise keep the most it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError, TypeError):  # glibc only
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def pack(values: np.ndarray) -> bytes:
     """The bytes of an integer array, all first bytes first, so that equal high bytes compress."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()

@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import random
 import tempfile
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stratus.llm import chat, extraction, language_model, neighbours
+from stratus.llm.text import hash_words
 
 
 def test_conversations_read_back(spark):
@@ -87,6 +90,19 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(vectors.where("vec_id in (1, 2, 3)"), F.lit(True)).count() == 6
 
 
+def test_words_are_hashed_in_little_memory():
+    texts = pa.array([None, "", " ", *(f"number {i} Repeated " * 500 for i in range(900)), "longer " * 200_000, "", "end"])
+    tracemalloc.start()
+    hashes, begins = hash_words(texts, lower=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+    for row in (0, 1, 2, 3, 450, 902, 903, 904, 905):
+        alone, _ = hash_words(texts[row : row + 1] if row % 2 else pa.array([texts[row].as_py()], pa.string()), lower=True)
+        assert hashes[begins[row] : begins[row + 1]].tolist() == alone.tolist()
+    assert len(begins) == len(texts) + 1 and begins[-1] == len(hashes) == 900 * 1500 + 200_001
+
+
 def test_monotone_list_holds_its_values():
     for values in ([], [0], [5, 5, 9], sorted(random.Random(1).choices(range(10**9), k=500))):
         assert language_model.MonotoneList(np.array(values, np.int64), tempfile.TemporaryFile()).values().tolist() == values
@@ -157,3 +173,14 @@ def test_the_cut_decides_lines_that_could_be_either():
     assert odds[1] < 0 < odds[0]
     assert "schedule" in extraction.main_text(f"<div>{prose}{link}{prose}</div>")
     assert "schedule" not in extraction.main_text(f"<div>{link * 5}</div><div>{prose}</div>")
+
+
+def test_pairs_after_frequent_words_are_answered_together(spark, monkeypatch):
+    # Texts made up for the test: every second word is the same, the others are drawn at random.
+    draw, work = random.Random(3), language_model.new_work_dir(spark, "t-model")
+    monkeypatch.setattr(language_model, "new_work_dir", lambda *_: work)
+    texts = [" ".join(f"the w{draw.randrange(300)}" for _ in range(2000)) for _ in range(8)]
+    docs = spark.createDataFrame([(i, t, i > 1) for i, t in enumerate(texts)], "doc_id long, text string, taught boolean")
+    language_model.score(docs, F.col("taught"), 20_000)
+    parts = sum(map(len, texts)) // 20_000 + 1
+    assert 0 < spark.read.parquet(f"{work}/answers").where("word is null").count() <= parts * len(texts)
